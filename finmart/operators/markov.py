@@ -33,12 +33,19 @@ def cesaro_limit(p: np.ndarray, doublings: int = 60) -> np.ndarray:
     """lim (1/m) sum_{j<m} P^j, which exists for every finite chain, periodic ones included.
 
     Doubling: A_{2m} = (A_m + P^m A_m) / 2, with an error that shrinks like 1/m.
+    Every power and average of a stochastic matrix is stochastic, so rows are
+    renormalised after each step to stop rounding errors from compounding.
     """
+
+    def stochastic(m: np.ndarray) -> np.ndarray:
+        m = np.clip(m, 0.0, None)
+        return m / m.sum(axis=1, keepdims=True)
+
     a = np.eye(p.shape[0])
-    pm = p.copy()
+    pm = stochastic(p)
     for _ in range(doublings):
-        a = (a + pm @ a) / 2.0
-        pm = pm @ pm
+        a = stochastic((a + pm @ a) / 2.0)
+        pm = stochastic(pm @ pm)
     return a
 
 
