@@ -88,3 +88,8 @@ def clean_companies(register_raw: DataFrame, version_us: int | None = None) -> D
     """
     df = complete_companies(at_version(register_raw, version_us))
     return with_company_labels(latest_per_key(df, [SIREN])).select(*COMPANY_COLUMNS)
+
+
+def retain_history(df: DataFrame, keys: Sequence[str], keep_all: bool = False) -> DataFrame:
+    """Every stored version of each key, or only its newest (the default)."""
+    return df if keep_all else latest_per_key(df, keys)

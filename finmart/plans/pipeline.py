@@ -17,8 +17,10 @@ from ..operators.cleaning import clean_companies, clean_ratios, storage_free
 from ..operators.mart import kpi_mart
 from ..rules import EXPORT_KEEP_LIST, EXPORT_RENAMES
 from ..schemas import BATCH_ID, CLOSING_DATE, FILING_KEY, RATIO_COLUMNS, RATIO_SCHEMA, SIREN, STAMP_TS
+from ..sources.tables import SOURCE_SCHEMAS
 from ..session import new_work_dir
 from ..sources import ingest
+from ..sources.landing import read_landed_files, scan_folder
 from ..sources.tables import (
     RATIOS_LANDED,
     RATIOS_SOURCE,
@@ -145,6 +147,71 @@ def land_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.land_snapshot(spark, sources, base, datetime(2026, 1, 10, 8, 0, 0))
 
 
+def load_from_landing(
+    spark: SparkSession, landing_base: str, history_paths: dict[str, str], batch_id: str | None = None
+) -> DataFrame:
+    """Scan a landing folder, read the chosen batch's landed Parquet objects and load them.
+
+    The batch's files are few (one or two per source), so their keys are
+    collected to name the files to read; their rows stay on the executors.
+    """
+    listing = scan_folder(spark, landing_base)
+    chosen = ingest.choose_batch(listing, batch_id)
+    files = landing.batch_files(landing.landed_files(listing), chosen).where(F.col("path").endswith(".parquet"))
+    by_source: dict[str, list[str]] = {}
+    for r in files.collect():
+        by_source.setdefault(r["source"], []).append(r["path"])
+    landed = {
+        src: read_landed_files(spark, landing_base, paths, SOURCE_SCHEMAS[src])
+        for src, paths in by_source.items()
+        if src in SOURCE_SCHEMAS
+    }
+    return ingest.load_batch(listing, landed, history_paths, batch_id=chosen)
+
+
+def refresh(
+    spark: SparkSession,
+    sources: dict[str, DataFrame],
+    landing_base: str,
+    history_paths: dict[str, str],
+    run_ts: datetime,
+    only: str | None = None,
+    requested_version: str | None = None,
+    skip_land: bool = False,
+    skip_load: bool = False,
+) -> DataFrame:
+    """The whole pipeline: land each source under one run time, load that batch, rebuild the mart.
+
+    The run's batch id is handed from landing to loading (with landing
+    skipped, the newest landed batch is loaded). Stops with an error when a
+    source fails to land or a file fails to load; returns the mart at the
+    requested version, else the newest.
+    """
+    batch_id = None
+    if not skip_land:
+        landed = ingest.land_snapshot(spark, sources, landing_base, run_ts, only=only).collect()
+        if not landed or not all(r["ok"] for r in landed):
+            raise RuntimeError(f"landing failed: {[r['source'] for r in landed if not r['ok']]}")
+        month, day, clock = ingest.run_time_texts(run_ts)
+        batch_id = f"{day}_{clock}"
+    if not skip_load:
+        report = load_from_landing(spark, landing_base, history_paths, batch_id)
+        failed = report.where(~F.col("ok")).count()
+        if failed:
+            raise RuntimeError(f"{failed} landed file(s) of the batch did not load")
+    ratios = storage_free(spark.read.parquet(history_paths[RATIOS_SOURCE]))
+    register = storage_free(spark.read.parquet(history_paths[REGISTER_SOURCE]))
+    return kpi_mart(ratios, register, versions.resolve_version(ratios, requested_version))
+
+
+def refresh_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the landed exports under the run time 2026-01-10 08:00:00, load that batch and rebuild the mart."""
+    work = new_work_dir(spark, "refresh")
+    paths = seeded_histories(spark, data_dir, work)
+    sources = {src: df.drop(ingest.SOURCE_FILE) for src, df in landed_sources(spark, data_dir).items()}
+    return refresh(spark, sources, f"{work}/landing", paths, datetime(2026, 1, 10, 8, 0, 0))
+
+
 # --- views and stored tables -------------------------------------------------------------------
 
 

@@ -9,7 +9,6 @@ never rewritten.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -28,17 +27,6 @@ SOURCE_FILE = "source_file"
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CSV_DATE_FORMAT = "yyyy-MM-dd"
 
-REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("source", T.StringType()),
-        T.StructField("batch_id", T.StringType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("rows_loaded", T.LongType()),
-        T.StructField("ok", T.BooleanType()),
-    ]
-)
-
-
 class NoBatchError(RuntimeError):
     """No landed batch matches the request."""
 
@@ -91,8 +79,15 @@ def conform_to_source(df: DataFrame, source: str) -> DataFrame:
     )
 
 
-def write_batch_partitions(df: DataFrame, history_path: str) -> None:
-    """Replace the `batch_id` partitions present in `df`; other partitions stay."""
+def write_batch_partitions(df: DataFrame, history_path: str, append: bool = False) -> None:
+    """Replace the `batch_id` partitions present in `df`; other partitions stay.
+
+    With `append`, rows are added to the partitions instead, so loading a
+    batch twice keeps both copies.
+    """
+    if append:
+        df.write.mode("append").partitionBy(BATCH_ID).parquet(history_path)
+        return
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -117,12 +112,6 @@ def read_history(spark: SparkSession, history_path: str) -> DataFrame:
 # --- batch loads -----------------------------------------------------------------------------
 
 
-@dataclass(frozen=True)
-class Batch:
-    batch_id: str
-    batch_ts: datetime
-
-
 def choose_batch(listing: DataFrame, batch_id: str | None = None, day: str | None = None) -> str:
     """Explicit batch id first, then the newest batch of `day`, then the newest batch.
 
@@ -153,6 +142,7 @@ def load_batch(
     batch_id: str | None = None,
     day: str | None = None,
     only_sources: list[str] | None = None,
+    append: bool = False,
 ) -> DataFrame:
     """Load one landed batch into the per-source histories and report each of its files.
 
@@ -160,7 +150,9 @@ def load_batch(
     landed object's path. The batch's files are its parsed paths inside the
     month folder its id names. Each source's rows are stamped and written as
     the batch's partition in one job. `only_sources` restricts which sources
-    are written (a partial run); the report still lists every file.
+    are written (a partial run); the report still lists every file. By
+    default the batch's partition is replaced, so a reload leaves one copy;
+    `append` adds the rows again instead.
     """
     chosen = choose_batch(listing, batch_id, day)
     files = landing.batch_files(landing.landed_files(listing), chosen)
@@ -175,7 +167,7 @@ def load_batch(
         counts.append(rows.groupBy(SOURCE_FILE).agg(F.count("*").alias("rows_loaded")))
         if source in present and (only_sources is None or source in only_sources):
             out = conform_to_source(stamp_batch(rows.drop(SOURCE_FILE), batch_ts), source)
-            write_batch_partitions(out.withColumn(BATCH_ID, F.lit(chosen)), history_paths[source])
+            write_batch_partitions(out.withColumn(BATCH_ID, F.lit(chosen)), history_paths[source], append)
     report = files.join(
         _union_all(counts, files.sparkSession).withColumnRenamed(SOURCE_FILE, "path"), "path", "left"
     )
@@ -241,23 +233,32 @@ def land_snapshot(
 
 
 def convert_to_parquet(
-    spark: SparkSession, csv_path: str, schema: T.StructType, out_path: str, multiline: bool = True
+    spark: SparkSession,
+    export_path: str,
+    schema: T.StructType,
+    out_path: str,
+    fmt: str = "csv",
+    multiline: bool = True,
 ) -> DataFrame:
-    """Read a CSV export with a declared schema (no inference) and store it as Parquet.
+    """Read a CSV or JSON-lines export with a declared schema (no inference) and store it as Parquet.
 
     Fields that cannot be read as their type become NULL rather than failing
-    the job. Returns the stored rows read back.
+    the job. CSV records may span lines (quoted line breaks); such files are
+    read whole by one task each, so large exports should come as many files.
+    Returns the stored rows read back.
     """
-    df = (
+    reader = (
         spark.read.schema(schema)
-        .option("header", True)
         .option("mode", "PERMISSIVE")
-        .option("multiLine", multiline)
-        .option("escape", '"')
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("dateFormat", CSV_DATE_FORMAT)
-        .csv(csv_path)
     )
+    if fmt == "json":
+        df = reader.json(export_path)
+    elif fmt == "csv":
+        df = reader.option("header", True).option("multiLine", multiline).option("escape", '"').csv(export_path)
+    else:
+        raise ValueError(f"unsupported export format {fmt!r}")
     df.write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
 

@@ -8,9 +8,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from finmart.operators import landing
 from finmart.plans import pipeline
 from finmart.schemas import RATIO_COLUMNS, STAMP_TS
 from finmart.sources import ingest
+from finmart.sources.landing import scan_folder
 from finmart.sources.tables import RATIOS_SOURCE, REGISTER_SOURCE, landing_files, ratios_raw
 
 
@@ -97,3 +99,24 @@ def test_land_snapshot_round_trip(spark, sf01):
         assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in df.collect())
     only = ingest.land_snapshot(spark, sources, base, dt.datetime(2026, 1, 11, 8, 0), only="unknown")
     assert only.count() == 0
+
+
+def test_real_landing_folder_round_trip(spark, sf01):
+    work = tempfile.mkdtemp(prefix="finmart-refresh-")
+    base = f"{work}/landing"
+    paths = pipeline.seeded_histories(spark, sf01, work)
+    sources = {s: df.drop("source_file") for s, df in pipeline.landed_sources(spark, sf01).items()}
+    ingest.land_snapshot(spark, sources, base, dt.datetime(2026, 1, 10, 8, 0)).collect()
+    listing = scan_folder(spark, base)
+    parsed = {r["path"]: r for r in landing.parse_landing_paths(listing).collect()}
+    assert set(parsed) == {
+        "raw_data/2026-01/ratios_inpi__2026-01-10_08-00-00.parquet",
+        "raw_data/2026-01/stock_entreprises__2026-01-10_08-00-00.parquet",
+    }
+    before = spark.read.parquet(paths[RATIOS_SOURCE]).count()
+    report = pipeline.load_from_landing(spark, base, paths).collect()
+    rows = {r["source"]: r["rows_loaded"] for r in report}
+    assert rows[RATIOS_SOURCE] == sources[RATIOS_SOURCE].count()
+    assert spark.read.parquet(paths[RATIOS_SOURCE]).count() == before + rows[RATIOS_SOURCE]
+    mart = pipeline.refresh(spark, sources, base, paths, dt.datetime(2026, 1, 10, 8, 0), skip_land=True)
+    assert mart.count() > 0
