@@ -80,7 +80,8 @@ def batch_files_of(files: DataFrame, batch: DataFrame) -> DataFrame:
     """Files of the batch given as a one-row DataFrame (`batch_id`), without collecting it."""
     chosen = batch.select("batch_id")
     joined = files.join(chosen, "batch_id", "left_semi")
-    return joined.where(F.col("path").startswith(F.concat(F.lit(f"{LANDING_ROOT}/"), F.substring("batch_id", 1, 7), F.lit("/"))))
+    in_month = F.col("path").startswith(F.concat(F.lit(f"{LANDING_ROOT}/"), F.substring("batch_id", 1, 7), F.lit("/")))
+    return joined.where(in_month).select("path", "source")
 
 
 def recent_batches(listing: DataFrame, n: int = 20) -> DataFrame:

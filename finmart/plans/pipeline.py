@@ -271,7 +271,7 @@ def materialize_mart(mart: DataFrame, path: str, spread: int = 8) -> DataFrame:
     and no task writes into every year folder.
     """
     year = F.year(CLOSING_DATE).cast("int")
-    out = mart.withColumn("closing_year", year).repartition(F.col("closing_year"), F.pmod(F.xxhash64(SIREN), F.lit(spread)))
+    out = ingest.spread_for_partitioned_write(mart.withColumn("closing_year", year), "closing_year", SIREN, spread)
     out.write.mode("overwrite").partitionBy("closing_year").parquet(path)
     stored = mart.sparkSession.read.parquet(path)
     return stored.groupBy(F.col("closing_year").cast("int").alias("closing_year")).agg(F.count("*").alias("row_count"))
@@ -321,16 +321,18 @@ def merge_versions(
 ) -> DataFrame:
     """Merge each version's clean records into a stored table, oldest first, unstamped rows first.
 
-    Each merged state is checkpointed before it replaces the stored table, so
-    lineage stays one merge deep and the overwrite never reads its own output.
+    Each merge writes a new snapshot folder under `store_path` and the next
+    merge reads it, so lineage stays one merge deep, a merge never overwrites
+    what it reads, and a failed merge leaves the previous snapshot intact.
+    Returns the newest snapshot.
     """
     ordered = list(reversed(versions.newest_versions(history_df, 1_000_000)))
     stored = None
-    for v in [None] + ordered:
+    for i, v in enumerate([None] + ordered):
         incoming = clean(history.stamped_at(history_df, v))
-        merged = history.merge_latest(stored, incoming, keys).checkpoint()
-        merged.write.mode("overwrite").parquet(store_path)
-        stored = spark.read.parquet(store_path)
+        snapshot = f"{store_path}/snapshot-{i:05d}"
+        history.merge_latest(stored, incoming, keys).write.mode("errorifexists").parquet(snapshot)
+        stored = spark.read.parquet(snapshot)
     return stored
 
 

@@ -96,13 +96,23 @@ def write_batch_partitions(df: DataFrame, history_path: str, append: bool = Fals
     )
 
 
+def spread_for_partitioned_write(df: DataFrame, partition_col: str, key: str, spread: int = 8) -> DataFrame:
+    """Shuffle on (partition value, hash bucket of `key`) before a partitioned write.
+
+    Each output partition is written by up to `spread` tasks, so no partition
+    value lands whole in one task and no task writes into every partition
+    folder; adaptive execution merges the shuffle's small partitions.
+    """
+    return df.repartition(F.col(partition_col), F.pmod(F.xxhash64(F.col(key)), F.lit(spread)))
+
+
 def init_history(df: DataFrame, source: str, history_path: str) -> None:
     """Store an existing flat history in the batch-partitioned layout (a one-off migration).
 
     Rows are assigned to the batch of their stamp; unstamped rows to `unstamped`.
     """
     out = conform_to_source(df, source).withColumn(BATCH_ID, batch_id_of_stamp(F.col(STAMP_TS)))
-    write_batch_partitions(out.repartition(BATCH_ID), history_path)
+    write_batch_partitions(spread_for_partitioned_write(out, BATCH_ID, "siren"), history_path)
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:

@@ -2,13 +2,18 @@
 
 import pytest
 
-from finmart.plans import analytics, cleaned, monitoring
+from finmart.plans import analytics, cleaned, monitoring, pipeline
 from finmart.plans.oracle import ORACLE_SQL
 
 from .compare import diff, duckdb_rows, duckdb_with_tables, spark_rows
 
 JOBS = {
     "kpi_mart": cleaned.kpi_mart_job,
+    "clean_ratios_history": cleaned.clean_ratios_history_job,
+    "batch_files": monitoring.batch_files_job,
+    "latest_batch_on_date": monitoring.latest_batch_on_date_job,
+    "malformed_landing_paths": monitoring.malformed_landing_paths_job,
+    "duplicate_filing_keys": monitoring.duplicate_filing_keys_job,
     "clean_ratios": cleaned.clean_ratios_job,
     "clean_companies": cleaned.clean_companies_job,
     "legal_form_labels": cleaned.legal_form_labels_job,
@@ -47,6 +52,7 @@ JOBS = {
     "latest_batch": monitoring.latest_batch_job,
     "count_files_by_source": monitoring.count_files_by_source_job,
     "late_landed_files": monitoring.late_landed_files_job,
+    "incomplete_ratio_rows": pipeline.incomplete_ratio_rows_job,
 }
 
 

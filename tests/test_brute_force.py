@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-from finmart.operators import analysis, markov, models
+from finmart.operators import analysis, history, markov, models
 from finmart.operators.cleaning import clean_companies, clean_ratios
 from finmart.operators.versions import newest_versions
 from finmart.plans import analytics, cleaned, context, monitoring, pipeline
@@ -192,3 +192,15 @@ def test_loss_model_beats_chance_on_held_out_companies(spark, sf01):
     assert auc > 0.5
     scored = analytics.next_filing_loss_model_job(spark, sf01).collect()
     assert all(0.0 <= r["loss_probability"] <= 1.0 for r in scored)
+
+
+def test_remerging_a_version_changes_nothing(spark, sf01):
+    reg = register_raw(spark, sf01)
+    versions = sorted(newest_versions(reg, 100))
+    stored = None
+    for v in versions:
+        stored = history.merge_latest(stored, clean_companies(history.stamped_at(reg, v), None), ["siren"])
+    before = sorted(map(tuple, stored.collect()))
+    for v in (versions[-1], versions[0]):
+        again = history.merge_latest(stored, clean_companies(history.stamped_at(reg, v), None), ["siren"])
+        assert sorted(map(tuple, again.collect())) == before
