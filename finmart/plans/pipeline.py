@@ -20,6 +20,7 @@ from ..schemas import BATCH_ID, CLOSING_DATE, FILING_KEY, RATIO_COLUMNS, RATIO_S
 from ..sources.tables import SOURCE_SCHEMAS
 from ..session import new_work_dir
 from ..sources import ingest
+from ..sources.history import layered_history
 from ..sources.landing import read_landed_files, scan_folder
 from ..sources.tables import (
     RATIOS_LANDED,
@@ -38,12 +39,15 @@ VIEW_NAMES = ("v_ratios_cleaned", "v_stock_cleaned", "v_kpi_mart")
 # --- loads ---------------------------------------------------------------------------------
 
 
-def seeded_histories(spark: SparkSession, data_dir: str, work: str) -> dict[str, str]:
-    """Copy the given histories into the batch-partitioned layout under `work`."""
-    paths = {RATIOS_SOURCE: f"{work}/ratios_inpi_raw", REGISTER_SOURCE: f"{work}/stock_entreprises_raw"}
-    ingest.init_history(ratios_raw(spark, data_dir), RATIOS_SOURCE, paths[RATIOS_SOURCE])
-    ingest.init_history(register_raw(spark, data_dir), REGISTER_SOURCE, paths[REGISTER_SOURCE])
-    return paths
+def overlay_paths(work: str) -> dict[str, str]:
+    """Where each source's loaded batches go, over the given read-only history."""
+    return {RATIOS_SOURCE: f"{work}/ratios_inpi_raw", REGISTER_SOURCE: f"{work}/stock_entreprises_raw"}
+
+
+def history_table(spark: SparkSession, data_dir: str, overlays: dict[str, str], source: str) -> DataFrame:
+    """A source's history: the given table with the loaded batches laid over it."""
+    base = ratios_raw(spark, data_dir) if source == RATIOS_SOURCE else register_raw(spark, data_dir)
+    return layered_history(spark, base, overlays[source], source)
 
 
 def landed_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -53,17 +57,17 @@ def landed_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def load_into_seeded_history(
+def load_into_history(
     spark: SparkSession, data_dir: str, batch_id: str | None = None, day: str | None = None
 ) -> DataFrame:
-    work = new_work_dir(spark, "load")
-    paths = seeded_histories(spark, data_dir, work)
-    return ingest.load_batch(landing_files(spark, data_dir), landed_sources(spark, data_dir), paths, batch_id, day)
+    """Load a landed batch of the data folder over its histories; the report per file."""
+    overlays = overlay_paths(new_work_dir(spark, "load"))
+    return ingest.load_batch(landing_files(spark, data_dir), landed_sources(spark, data_dir), overlays, batch_id, day)
 
 
 def load_latest_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the newest landed batch into the histories; one report row per file."""
-    return load_into_seeded_history(spark, data_dir)
+    return load_into_history(spark, data_dir)
 
 
 def earliest_landed_day(spark: SparkSession, data_dir: str) -> str | None:
@@ -75,7 +79,7 @@ def earliest_landed_day(spark: SparkSession, data_dir: str) -> str | None:
 
 def load_batch_on_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the newest batch of the earliest day named by a landed ratio file."""
-    return load_into_seeded_history(spark, data_dir, day=earliest_landed_day(spark, data_dir))
+    return load_into_history(spark, data_dir, day=earliest_landed_day(spark, data_dir))
 
 
 def nth_newest_batch(spark: SparkSession, data_dir: str, n: int) -> str | None:
@@ -93,13 +97,13 @@ def nth_newest_batch(spark: SparkSession, data_dir: str, n: int) -> str | None:
 
 def load_named_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the third-newest landed batch by its explicit id."""
-    return load_into_seeded_history(spark, data_dir, batch_id=nth_newest_batch(spark, data_dir, 3))
+    return load_into_history(spark, data_dir, batch_id=nth_newest_batch(spark, data_dir, 3))
 
 
-def stamp_groups(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+def stamp_groups(spark: SparkSession, data_dir: str, overlays: dict[str, str]) -> DataFrame:
     """Rows per (history table, stamp), NULL stamp included."""
     parts = [
-        spark.read.parquet(paths[src])
+        history_table(spark, data_dir, overlays, src)
         .groupBy(STAMP_TS)
         .agg(F.count("*").alias("row_count"))
         .select(F.lit(name).alias("table_name"), STAMP_TS, "row_count")
@@ -110,34 +114,33 @@ def stamp_groups(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 def rerun_load_after_stop_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the newest batch, stop after the ratio file, rerun; count rows per table and stamp."""
-    work = new_work_dir(spark, "rerun")
-    paths = seeded_histories(spark, data_dir, work)
+    overlays = overlay_paths(new_work_dir(spark, "rerun"))
     listing, landed = landing_files(spark, data_dir), landed_sources(spark, data_dir)
-    ingest.load_batch(listing, landed, paths, only_sources=[RATIOS_SOURCE])
-    ingest.load_batch(listing, landed, paths)
-    return stamp_groups(spark, paths)
+    ingest.load_batch(listing, landed, overlays, only_sources=[RATIOS_SOURCE])
+    ingest.load_batch(listing, landed, overlays)
+    return stamp_groups(spark, data_dir, overlays)
 
 
-def stamp_unstamped_history(spark: SparkSession, history_path: str, stamp_time: str) -> DataFrame:
-    """Stamp rows loaded without a batch stamp, rewriting only the partitions that hold them.
+def stamp_unstamped_history(spark: SparkSession, base: DataFrame, overlay_path: str, stamp_time: str, source: str) -> DataFrame:
+    """Stamp rows loaded without a batch stamp, rewriting only the batches that hold them.
 
-    The rewritten partitions are checkpointed first, so the overwrite never
-    reads the files it replaces.
+    Only those batches' rows are read and written (into the overlay); the
+    rewritten rows are checkpointed first, so the overwrite never reads the
+    files it replaces. Running it again changes nothing.
     """
-    stored = spark.read.parquet(history_path)
-    touched = stored.where(F.col(STAMP_TS).isNull()).select(BATCH_ID).distinct()
-    rows = stored.join(touched, BATCH_ID, "left_semi")
+    table = layered_history(spark, base, overlay_path, source)
+    touched = table.where(F.col(STAMP_TS).isNull()).select(BATCH_ID).distinct()
+    rows = table.join(touched, BATCH_ID, "left_semi")
     stamped = ingest.stamp_batch(rows, F.to_timestamp(F.lit(stamp_time))).checkpoint()
-    ingest.write_batch_partitions(stamped, history_path)
-    return spark.read.parquet(history_path)
+    ingest.write_batch_partitions(stamped, overlay_path)
+    return layered_history(spark, base, overlay_path, source)
 
 
 def stamp_unstamped_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratio history after stamping its unstamped rows with 2025-12-01 14:30:15."""
-    work = new_work_dir(spark, "stamp")
-    path = f"{work}/ratios_inpi_raw"
-    ingest.init_history(ratios_raw(spark, data_dir), RATIOS_SOURCE, path)
-    return stamp_unstamped_history(spark, path, "2025-12-01 14:30:15").select(*RATIO_COLUMNS)
+    overlay = overlay_paths(new_work_dir(spark, "stamp"))[RATIOS_SOURCE]
+    table = stamp_unstamped_history(spark, ratios_raw(spark, data_dir), overlay, "2025-12-01 14:30:15", RATIOS_SOURCE)
+    return table.select(*RATIO_COLUMNS)
 
 
 def land_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +177,7 @@ def refresh(
     sources: dict[str, DataFrame],
     landing_base: str,
     history_paths: dict[str, str],
+    histories: dict,
     run_ts: datetime,
     only: str | None = None,
     requested_version: str | None = None,
@@ -185,7 +189,8 @@ def refresh(
     The run's batch id is handed from landing to loading (with landing
     skipped, the newest landed batch is loaded). Stops with an error when a
     source fails to land or a file fails to load; returns the mart at the
-    requested version, else the newest.
+    requested version, else the newest. `history_paths` are where loads write;
+    `histories` maps each source to a function reading its whole history.
     """
     batch_id = None
     if not skip_land:
@@ -199,17 +204,18 @@ def refresh(
         failed = report.where(~F.col("ok")).count()
         if failed:
             raise RuntimeError(f"{failed} landed file(s) of the batch did not load")
-    ratios = storage_free(spark.read.parquet(history_paths[RATIOS_SOURCE]))
-    register = storage_free(spark.read.parquet(history_paths[REGISTER_SOURCE]))
+    ratios = storage_free(histories[RATIOS_SOURCE]())
+    register = storage_free(histories[REGISTER_SOURCE]())
     return kpi_mart(ratios, register, versions.resolve_version(ratios, requested_version))
 
 
 def refresh_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the landed exports under the run time 2026-01-10 08:00:00, load that batch and rebuild the mart."""
     work = new_work_dir(spark, "refresh")
-    paths = seeded_histories(spark, data_dir, work)
+    overlays = overlay_paths(work)
+    histories = {src: (lambda s=src: history_table(spark, data_dir, overlays, s)) for src in overlays}
     sources = {src: df.drop(ingest.SOURCE_FILE) for src, df in landed_sources(spark, data_dir).items()}
-    return refresh(spark, sources, f"{work}/landing", paths, datetime(2026, 1, 10, 8, 0, 0))
+    return refresh(spark, sources, f"{work}/landing", overlays, histories, datetime(2026, 1, 10, 8, 0, 0))
 
 
 # --- views and stored tables -------------------------------------------------------------------

@@ -67,16 +67,17 @@ def history_columns(source: str) -> list[str]:
     return SOURCE_SCHEMAS[source].fieldNames()
 
 
-def conform_to_source(df: DataFrame, source: str) -> DataFrame:
+def conformed_columns(df: DataFrame, source: str) -> list[Column]:
     """The source's declared columns in table order, cast to their types; absent ones NULL."""
-    schema = SOURCE_SCHEMAS[source]
     have = set(df.columns)
-    return df.select(
-        *[
-            (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    return [
+        (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in SOURCE_SCHEMAS[source].fields
+    ]
+
+
+def conform_to_source(df: DataFrame, source: str) -> DataFrame:
+    return df.select(*conformed_columns(df, source))
 
 
 def write_batch_partitions(df: DataFrame, history_path: str, append: bool = False) -> None:

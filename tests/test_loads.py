@@ -18,39 +18,49 @@ from finmart.sources.tables import RATIOS_SOURCE, REGISTER_SOURCE, landing_files
 
 @pytest.fixture()
 def setup(spark, sf01):
-    work = tempfile.mkdtemp(prefix="finmart-load-")
-    paths = pipeline.seeded_histories(spark, sf01, work)
-    return paths, landing_files(spark, sf01), pipeline.landed_sources(spark, sf01)
+    overlays = pipeline.overlay_paths(tempfile.mkdtemp(prefix="finmart-load-"))
+    return overlays, landing_files(spark, sf01), pipeline.landed_sources(spark, sf01)
 
 
-def stamp_counts(spark, path):
-    return Counter({r[STAMP_TS]: r["n"] for r in spark.read.parquet(path).groupBy(STAMP_TS).agg(F.count("*").alias("n")).collect()})
+def stamp_counts(df):
+    return Counter({r[STAMP_TS]: r["n"] for r in df.groupBy(STAMP_TS).agg(F.count("*").alias("n")).collect()})
 
 
 def test_load_latest_adds_stamped_rows_once_even_when_repeated(spark, sf01, setup):
-    paths, listing, landed = setup
-    before = spark.read.parquet(paths[RATIOS_SOURCE]).count()
-    report = ingest.load_batch(listing, landed, paths).collect()
+    overlays, listing, landed = setup
+    table = lambda: pipeline.history_table(spark, sf01, overlays, RATIOS_SOURCE)
+    before = table().count()
+    report = ingest.load_batch(listing, landed, overlays).collect()
     batch = report[0]["batch_id"]
     files = {r["path"]: r for r in report}
     expected = landed[RATIOS_SOURCE].where(F.col("source_file").isin(list(files))).count()
-    assert spark.read.parquet(paths[RATIOS_SOURCE]).count() == before + expected
+    assert table().count() == before + expected
     assert all(r["ok"] for r in report if r["source"] in (RATIOS_SOURCE, REGISTER_SOURCE))
-    ingest.load_batch(listing, landed, paths)
-    after = spark.read.parquet(paths[RATIOS_SOURCE])
+    ingest.load_batch(listing, landed, overlays)
+    after = table()
     assert after.count() == before + expected
     loaded = after.where(F.col("batch_id") == batch)
     assert loaded.where(F.col(STAMP_TS).isNull()).count() == 0
 
 
+def test_reloading_a_batch_of_the_given_history_replaces_it(spark, sf01, setup):
+    overlays, listing, landed = setup
+    base = pipeline.history_table(spark, sf01, overlays, RATIOS_SOURCE)
+    old = base.where(F.col("batch_id") == "2025-12-22_14-01-40").count()
+    ingest.load_batch(listing, landed, overlays, batch_id="2025-12-22_14-01-40")
+    new_rows = landed[RATIOS_SOURCE].where(F.col("source_file").contains("2025-12-22_14-01-40")).count()
+    after = pipeline.history_table(spark, sf01, overlays, RATIOS_SOURCE)
+    assert after.count() == base.count() - old + new_rows
+
+
 def test_restart_after_partial_load_equals_one_run(spark, sf01, setup):
-    paths, listing, landed = setup
-    ingest.load_batch(listing, landed, paths, only_sources=[RATIOS_SOURCE])
-    ingest.load_batch(listing, landed, paths)
-    restarted = {k: stamp_counts(spark, p) for k, p in paths.items()}
-    clean = pipeline.seeded_histories(spark, sf01, tempfile.mkdtemp(prefix="finmart-load-"))
+    overlays, listing, landed = setup
+    ingest.load_batch(listing, landed, overlays, only_sources=[RATIOS_SOURCE])
+    ingest.load_batch(listing, landed, overlays)
+    restarted = {k: stamp_counts(pipeline.history_table(spark, sf01, overlays, k)) for k in overlays}
+    clean = pipeline.overlay_paths(tempfile.mkdtemp(prefix="finmart-load-"))
     ingest.load_batch(listing, landed, clean)
-    once = {k: stamp_counts(spark, p) for k, p in clean.items()}
+    once = {k: stamp_counts(pipeline.history_table(spark, sf01, clean, k)) for k in clean}
     assert restarted == once
 
 
@@ -79,10 +89,10 @@ def test_stamping_keeps_stamped_rows(spark):
 def test_stamp_history_is_idempotent_and_keeps_every_row(spark, sf01):
     path = os.path.join(tempfile.mkdtemp(prefix="finmart-stamp-"), "ratios")
     raw = ratios_raw(spark, sf01)
-    ingest.init_history(raw, RATIOS_SOURCE, path)
-    once = pipeline.stamp_unstamped_history(spark, path, "2025-12-01 14:30:15").select(*RATIO_COLUMNS)
+    stamp = lambda: pipeline.stamp_unstamped_history(spark, raw, path, "2025-12-01 14:30:15", RATIOS_SOURCE)
+    once = stamp().select(*RATIO_COLUMNS)
     first = Counter(tuple(r) for r in once.collect())
-    twice = pipeline.stamp_unstamped_history(spark, path, "2025-12-01 14:30:15").select(*RATIO_COLUMNS)
+    twice = stamp().select(*RATIO_COLUMNS)
     assert Counter(tuple(r) for r in twice.collect()) == first
     assert sum(first.values()) == raw.count()
     assert once.where(F.col(STAMP_TS).isNull()).count() == 0
@@ -104,7 +114,8 @@ def test_land_snapshot_round_trip(spark, sf01):
 def test_real_landing_folder_round_trip(spark, sf01):
     work = tempfile.mkdtemp(prefix="finmart-refresh-")
     base = f"{work}/landing"
-    paths = pipeline.seeded_histories(spark, sf01, work)
+    paths = pipeline.overlay_paths(work)
+    histories = {src: (lambda s=src: pipeline.history_table(spark, sf01, paths, s)) for src in paths}
     sources = {s: df.drop("source_file") for s, df in pipeline.landed_sources(spark, sf01).items()}
     ingest.land_snapshot(spark, sources, base, dt.datetime(2026, 1, 10, 8, 0)).collect()
     listing = scan_folder(spark, base)
@@ -113,10 +124,10 @@ def test_real_landing_folder_round_trip(spark, sf01):
         "raw_data/2026-01/ratios_inpi__2026-01-10_08-00-00.parquet",
         "raw_data/2026-01/stock_entreprises__2026-01-10_08-00-00.parquet",
     }
-    before = spark.read.parquet(paths[RATIOS_SOURCE]).count()
+    before = histories[RATIOS_SOURCE]().count()
     report = pipeline.load_from_landing(spark, base, paths).collect()
     rows = {r["source"]: r["rows_loaded"] for r in report}
     assert rows[RATIOS_SOURCE] == sources[RATIOS_SOURCE].count()
-    assert spark.read.parquet(paths[RATIOS_SOURCE]).count() == before + rows[RATIOS_SOURCE]
-    mart = pipeline.refresh(spark, sources, base, paths, dt.datetime(2026, 1, 10, 8, 0), skip_land=True)
+    assert histories[RATIOS_SOURCE]().count() == before + rows[RATIOS_SOURCE]
+    mart = pipeline.refresh(spark, sources, base, paths, histories, dt.datetime(2026, 1, 10, 8, 0), skip_land=True)
     assert mart.count() > 0
