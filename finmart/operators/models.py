@@ -2,7 +2,10 @@
 
 Both train with Spark ML on the executors (k-means|| and distributed
 logistic regression); features are assembled from mart columns with built-in
-expressions, and no rows are collected.
+expressions, and no rows are collected. The feature table is checkpointed
+once under the shared folder, so fitting, scaling and scoring read it instead
+of recomputing the mart, and a lost executor never sends them back to the
+source tables.
 """
 
 from __future__ import annotations
@@ -51,7 +54,7 @@ def peer_clusters(mart: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     Output: siren, closing date, sector, cluster id, distance to the cluster
     centre (in standardised units) and the cluster's size.
     """
-    latest = _features(latest_filing_per_company(mart), PROFILE_FEATURES)
+    latest = _features(latest_filing_per_company(mart), PROFILE_FEATURES).checkpoint()
     cols = [f"_f_{n}" for n in PROFILE_FEATURES]
     pipeline = Pipeline(
         stages=[
@@ -94,11 +97,6 @@ def loss_training_rows(mart: DataFrame) -> DataFrame:
     return _features(labelled, LOSS_FEATURES)
 
 
-def holdout(df: DataFrame, fraction_percent: int = 20) -> Column:
-    """A stable split by company: the same company is always on the same side."""
-    return F.pmod(F.xxhash64(SIREN), F.lit(100)) < fraction_percent
-
-
 def fit_loss_model(train: DataFrame):
     cols = [f"_f_{n}" for n in LOSS_FEATURES]
     pipeline = Pipeline(
@@ -114,12 +112,11 @@ def fit_loss_model(train: DataFrame):
 def next_filing_loss(mart: DataFrame) -> DataFrame:
     """Probability that each company's next filing shows a net loss, for its latest filing.
 
-    Trains on filings whose next filing is known (companies outside the
-    hold-out split) and scores every company's latest mart filing.
+    Trains on every filing whose next filing is known and scores every
+    company's latest mart filing.
     """
-    rows = loss_training_rows(mart)
-    known = rows.where(F.col("label").isNotNull())
-    model = fit_loss_model(known.where(~holdout(known)))
+    rows = loss_training_rows(mart).checkpoint()
+    model = fit_loss_model(rows.where(F.col("label").isNotNull()))
     current = rows.where(F.col("label").isNull())
     scored = model.transform(current)
     p = vector_to_array(F.col("probability"))[1]

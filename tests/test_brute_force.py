@@ -186,8 +186,10 @@ def test_peer_clusters_cover_each_company_once(spark, sf01):
 def test_loss_model_beats_chance_on_held_out_companies(spark, sf01):
     mart = context.current_mart(spark, sf01)
     rows = models.loss_training_rows(mart).where(F.col("label").isNotNull())
-    model = models.fit_loss_model(rows.where(~models.holdout(rows)))
-    held = model.transform(rows.where(models.holdout(rows)))
+    # Held-out companies: a stable split by company, so no company is on both sides.
+    held_out = F.pmod(F.xxhash64("siren"), F.lit(5)) == 0
+    model = models.fit_loss_model(rows.where(~held_out))
+    held = model.transform(rows.where(held_out))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(held)
     assert auc > 0.5
     scored = analytics.next_filing_loss_model_job(spark, sf01).collect()
