@@ -139,3 +139,10 @@ def version_coverage(ratios: DataFrame, register: DataFrame) -> DataFrame:
         ((ratio_rows > 0) & (register_rows > 0)).alias("both_present"),
         (ratio_rows > 0).alias("usable"),
     ).orderBy(F.col("version").desc())
+
+
+def complete_versions(ratios: DataFrame, register: DataFrame) -> list[int]:
+    """Versions present in both histories, newest first (one scalar per extraction run)."""
+    r = ratios.where(F.col(STAMP_TS).isNotNull()).select(F.unix_micros(STAMP_TS).alias("v")).distinct()
+    s = register.where(F.col(STAMP_TS).isNotNull()).select(F.unix_micros(STAMP_TS).alias("v")).distinct()
+    return [row["v"] for row in r.join(s, "v", "left_semi").orderBy(F.col("v").desc()).collect()]
