@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from finmart.operators import landing
 from finmart.plans import pipeline
-from finmart.schemas import RATIO_COLUMNS, STAMP_TS
+from finmart.schemas import RATIO_COLUMNS, RATIO_SCHEMA, STAMP_TS
 from finmart.sources import ingest
 from finmart.sources.landing import scan_folder
 from finmart.sources.tables import RATIOS_SOURCE, REGISTER_SOURCE, landing_files, ratios_raw
@@ -131,3 +131,11 @@ def test_real_landing_folder_round_trip(spark, sf01):
     assert histories[RATIOS_SOURCE]().count() == before + rows[RATIOS_SOURCE]
     mart = pipeline.refresh(spark, sources, base, paths, histories, dt.datetime(2026, 1, 10, 8, 0), skip_land=True)
     assert mart.count() > 0
+
+
+def test_json_export_converts_with_the_declared_schema(spark, sf01):
+    work = tempfile.mkdtemp(prefix="finmart-json-")
+    src = pipeline.landed_sources(spark, sf01)[RATIOS_SOURCE].drop("source_file")
+    src.write.option("timestampFormat", ingest.CSV_TIMESTAMP_FORMAT).json(f"{work}/export")
+    out = ingest.convert_to_parquet(spark, f"{work}/export", RATIO_SCHEMA, f"{work}/out", fmt="json")
+    assert Counter(tuple(r) for r in out.collect()) == Counter(tuple(r) for r in src.collect())
