@@ -1,26 +1,13 @@
 valid_companies AS (
-    SELECT * EXCLUDE (rn) FROM (
-        SELECT siren, nomUniteLegale, categorieEntreprise, sexeUniteLegale, etatAdministratifUniteLegale,
-               categorieJuridiqueUniteLegale, activitePrincipaleUniteLegale, nomenclatureActivitePrincipaleUniteLegale,
-               economieSocialeSolidaireUniteLegale, trancheEffectifsUniteLegale, extraction_timestamp, extraction_date,
-               row_number() OVER (
-                   PARTITION BY siren
-                   ORDER BY extraction_timestamp DESC NULLS LAST, nomUniteLegale DESC NULLS LAST,
-                            categorieEntreprise DESC NULLS LAST, sexeUniteLegale DESC NULLS LAST,
-                            etatAdministratifUniteLegale DESC NULLS LAST, categorieJuridiqueUniteLegale DESC NULLS LAST,
-                            activitePrincipaleUniteLegale DESC NULLS LAST,
-                            nomenclatureActivitePrincipaleUniteLegale DESC NULLS LAST,
-                            economieSocialeSolidaireUniteLegale DESC NULLS LAST,
-                            trancheEffectifsUniteLegale DESC NULLS LAST, extraction_date DESC NULLS LAST
-               ) AS rn
-        FROM stock_entreprises_raw
-        WHERE extraction_timestamp = (SELECT v FROM current_version)
-          AND siren IS NOT NULL AND trancheEffectifsUniteLegale IS NOT NULL AND categorieEntreprise IS NOT NULL
-          AND etatAdministratifUniteLegale IS NOT NULL AND categorieJuridiqueUniteLegale IS NOT NULL
-          AND activitePrincipaleUniteLegale IS NOT NULL AND nomenclatureActivitePrincipaleUniteLegale IS NOT NULL
-          AND economieSocialeSolidaireUniteLegale IS NOT NULL
-          AND substr(activitePrincipaleUniteLegale, 1, 2) <> '00'
-    ) WHERE rn = 1
+    SELECT siren, nomUniteLegale, categorieEntreprise, sexeUniteLegale, etatAdministratifUniteLegale,
+           categorieJuridiqueUniteLegale, activitePrincipaleUniteLegale, nomenclatureActivitePrincipaleUniteLegale,
+           economieSocialeSolidaireUniteLegale, trancheEffectifsUniteLegale, extraction_timestamp, extraction_date
+    FROM stock_entreprises_raw
+    WHERE siren IS NOT NULL AND trancheEffectifsUniteLegale IS NOT NULL AND categorieEntreprise IS NOT NULL
+      AND etatAdministratifUniteLegale IS NOT NULL AND categorieJuridiqueUniteLegale IS NOT NULL
+      AND activitePrincipaleUniteLegale IS NOT NULL AND nomenclatureActivitePrincipaleUniteLegale IS NOT NULL
+      AND economieSocialeSolidaireUniteLegale IS NOT NULL
+      AND substr(activitePrincipaleUniteLegale, 1, 2) <> '00'
 ),
 company_codes AS (
     SELECT *,
@@ -29,7 +16,7 @@ company_codes AS (
                 THEN CAST(substr(activitePrincipaleUniteLegale, 1, 2) AS INTEGER) END AS division
     FROM valid_companies
 ),
-clean_companies AS (
+labelled_companies AS (
     SELECT siren, nomUniteLegale,
            CASE substr(legal_text, 1, 1)
                WHEN '0' THEN 'Organisme de placement collectif en valeurs mobilières sans personnalité morale'
@@ -79,6 +66,38 @@ clean_companies AS (
            CASE etatAdministratifUniteLegale WHEN 'A' THEN 'ACTIF' WHEN 'C' THEN 'CESSÉ'
                ELSE etatAdministratifUniteLegale END AS etat_administratif,
            extraction_timestamp, extraction_date,
-           categorieJuridiqueUniteLegale, activitePrincipaleUniteLegale, nomenclatureActivitePrincipaleUniteLegale
+           categorieJuridiqueUniteLegale, activitePrincipaleUniteLegale, nomenclatureActivitePrincipaleUniteLegale,
+           categorieEntreprise, etatAdministratifUniteLegale, economieSocialeSolidaireUniteLegale,
+           trancheEffectifsUniteLegale
     FROM company_codes
+),
+ranked_companies AS (
+    SELECT *,
+           row_number() OVER (
+               PARTITION BY siren ORDER BY extraction_timestamp DESC NULLS LAST, nomUniteLegale DESC NULLS LAST,
+                   categorieEntreprise DESC NULLS LAST, sexeUniteLegale DESC NULLS LAST,
+                   etatAdministratifUniteLegale DESC NULLS LAST, categorieJuridiqueUniteLegale DESC NULLS LAST,
+                   activitePrincipaleUniteLegale DESC NULLS LAST, nomenclatureActivitePrincipaleUniteLegale DESC NULLS LAST,
+                   economieSocialeSolidaireUniteLegale DESC NULLS LAST, trancheEffectifsUniteLegale DESC NULLS LAST,
+                   extraction_date DESC NULLS LAST
+           ) AS rank_history,
+           row_number() OVER (
+               PARTITION BY siren, extraction_timestamp ORDER BY nomUniteLegale DESC NULLS LAST,
+                   categorieEntreprise DESC NULLS LAST, sexeUniteLegale DESC NULLS LAST,
+                   etatAdministratifUniteLegale DESC NULLS LAST, categorieJuridiqueUniteLegale DESC NULLS LAST,
+                   activitePrincipaleUniteLegale DESC NULLS LAST, nomenclatureActivitePrincipaleUniteLegale DESC NULLS LAST,
+                   economieSocialeSolidaireUniteLegale DESC NULLS LAST, trancheEffectifsUniteLegale DESC NULLS LAST,
+                   extraction_date DESC NULLS LAST
+           ) AS rank_in_version
+    FROM labelled_companies
+),
+clean_companies AS (
+    SELECT * FROM ranked_companies
+    WHERE rank_in_version = 1 AND extraction_timestamp = (SELECT v FROM current_version)
+),
+clean_companies_history AS (
+    SELECT * FROM ranked_companies WHERE rank_history = 1
+),
+clean_companies_by_version AS (
+    SELECT * FROM ranked_companies WHERE rank_in_version = 1 AND extraction_timestamp IS NOT NULL
 )
