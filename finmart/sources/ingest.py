@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from ..functions.landing import landing_file_name
 from ..operators import landing
 from ..schemas import BATCH_ID, STAMP_DATE, STAMP_TS
-from .tables import HISTORY_TABLES, SOURCE_SCHEMAS
+from .tables import SOURCE_SCHEMAS
 
 UNSTAMPED_BATCH = "unstamped"
 SOURCE_FILE = "source_file"
@@ -63,9 +63,6 @@ def batch_id_of_stamp(ts: Column) -> Column:
 # --- history tables ------------------------------------------------------------------------
 
 
-def history_columns(source: str) -> list[str]:
-    return SOURCE_SCHEMAS[source].fieldNames()
-
 
 def conformed_columns(df: DataFrame, source: str) -> list[Column]:
     """The source's declared columns in table order, cast to their types; absent ones NULL."""
@@ -116,9 +113,6 @@ def init_history(df: DataFrame, source: str, history_path: str) -> None:
     write_batch_partitions(spread_for_partitioned_write(out, BATCH_ID, "siren"), history_path)
 
 
-def read_history(spark: SparkSession, history_path: str) -> DataFrame:
-    return spark.read.parquet(history_path)
-
 
 # --- batch loads -----------------------------------------------------------------------------
 
@@ -272,7 +266,3 @@ def convert_to_parquet(
         raise ValueError(f"unsupported export format {fmt!r}")
     df.write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
-
-
-def history_table_name(source: str) -> str:
-    return HISTORY_TABLES[source]

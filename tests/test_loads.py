@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from finmart.operators import landing
+from finmart.operators.cleaning import retain_history
 from finmart.plans import pipeline
 from finmart.schemas import RATIO_COLUMNS, RATIO_SCHEMA, STAMP_TS
 from finmart.sources import ingest
@@ -139,3 +140,20 @@ def test_json_export_converts_with_the_declared_schema(spark, sf01):
     src.write.option("timestampFormat", ingest.CSV_TIMESTAMP_FORMAT).json(f"{work}/export")
     out = ingest.convert_to_parquet(spark, f"{work}/export", RATIO_SCHEMA, f"{work}/out", fmt="json")
     assert Counter(tuple(r) for r in out.collect()) == Counter(tuple(r) for r in src.collect())
+
+
+def test_migrating_a_flat_history_keeps_every_row_under_its_batch(spark, sf01):
+    path = os.path.join(tempfile.mkdtemp(prefix="finmart-migrate-"), "ratios")
+    raw = ratios_raw(spark, sf01)
+    ingest.init_history(raw, RATIOS_SOURCE, path)
+    stored = spark.read.parquet(path)
+    assert Counter(tuple(r) for r in stored.select(*RATIO_COLUMNS).collect()) == Counter(tuple(r) for r in raw.collect())
+    unstamped = stored.where(F.col(STAMP_TS).isNull())
+    assert {r["batch_id"] for r in unstamped.select("batch_id").distinct().collect()} <= {ingest.UNSTAMPED_BATCH}
+
+
+def test_retained_history_keeps_all_or_newest(spark, sf01):
+    raw = ratios_raw(spark, sf01)
+    assert retain_history(raw, ["siren", "date_cloture_exercice"], keep_all=True).count() == raw.count()
+    newest = retain_history(raw, ["siren", "date_cloture_exercice"])
+    assert newest.count() == raw.select("siren", "date_cloture_exercice").distinct().count()
