@@ -60,6 +60,7 @@ def version_changes(ratios: DataFrame) -> DataFrame:
 
 
 def version_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filings added, removed or revised between the two newest versions of the clean ratios."""
     return version_changes(ratios_raw(spark, data_dir))
 
 
@@ -91,6 +92,7 @@ def register_version_changes(register: DataFrame) -> DataFrame:
 
 
 def register_version_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies added, removed or changed, with the changed labels named, between the two newest register versions."""
     return register_version_changes(register_raw(spark, data_dir))
 
 
@@ -128,16 +130,19 @@ def unstamped_rows_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_filing_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company and closing-date keys with several complete rows in one version, with distinct-row counts."""
     return quality.duplicate_filing_keys(ratios_raw(spark, data_dir))
 
 
 def repeated_load_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact repeated rows per stamp in both histories, the trace of a batch loaded twice."""
     return quality.repeated_rows(ratios_raw(spark, data_dir), RATIOS_RAW).unionByName(
         quality.repeated_rows(register_raw(spark, data_dir), REGISTER_RAW)
     )
 
 
 def orphan_filings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean filings the mart loses because their company has no clean record, and why."""
     v = context.current_version(spark, data_dir)
     register = register_raw(spark, data_dir)
     return quality.orphan_filings(
@@ -146,21 +151,25 @@ def orphan_filings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_activity_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean companies whose activity code maps to no sector, by prefix and nomenclature."""
     v = context.current_version(spark, data_dir)
     valid = latest_per_key(complete_companies(versions.at_version(register_raw(spark, data_dir), v)), [SIREN])
     return quality.unmatched_activity_codes(valid)
 
 
 def unrecognised_register_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register codes outside the recognised lists at the current version, counted per column and value."""
     v = context.current_version(spark, data_dir)
     return quality.unrecognised_register_codes(versions.at_version(register_raw(spark, data_dir), v))
 
 
 def siren_format_issues_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identifiers that are not nine digits in either history, with the zero-padded repair."""
     return quality.siren_format_issues({RATIOS_RAW: ratios_raw(spark, data_dir), REGISTER_RAW: register_raw(spark, data_dir)})
 
 
 def mart_exclusion_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean filings with a clean company, counted by why the mart drops them (or 'kept')."""
     return quality.mart_exclusion_reasons(
         context.current_clean_ratios(spark, data_dir), context.current_clean_companies(spark, data_dir)
     )
@@ -170,26 +179,32 @@ def mart_exclusion_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_landing_job(spark: SparkSession, data_dir: str, month: str | None = "2025-12") -> DataFrame:
+    """Objects of the landing area's 2025-12 month folder, folder entries excluded."""
     return landing.scan_landing(landing_files(spark, data_dir), month)
 
 
 def parse_landing_paths_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed file paths that follow the naming rule, split into source, folder, batch date, time and timestamp."""
     return landing.parse_landing_paths(landing_files(spark, data_dir))
 
 
 def malformed_landing_paths_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed objects whose names the loader cannot use."""
     return landing.malformed_landing_paths(landing_files(spark, data_dir))
 
 
 def list_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files per batch, newest batch first."""
     return landing.list_batches(landing.landed_files(landing_files(spark, data_dir)))
 
 
 def latest_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest landed batch id."""
     return landing.latest_batch(landing.landed_files(landing_files(spark, data_dir)))
 
 
 def latest_batch_on_date_job(spark: SparkSession, data_dir: str, day: str = "2025-12-01") -> DataFrame:
+    """The newest landed batch of 2025-12-01 inside its month folder, with no fallback to other days."""
     return landing.latest_batch_on(landing.landed_files(landing_files(spark, data_dir)), day)
 
 
@@ -200,12 +215,15 @@ def batch_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 newest batch texts in landed names with their date and clock time, as the console shows them."""
     return landing.recent_batches(landing_files(spark, data_dir), 20)
 
 
 def count_files_by_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed objects per source and their total, as the console counts them."""
     return landing.count_files_by_source(landing_files(spark, data_dir))
 
 
 def late_landed_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files written more than a day after the batch time in their name."""
     return landing.late_landed_files(landing_files(spark, data_dir))

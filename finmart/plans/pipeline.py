@@ -248,6 +248,7 @@ def publish_views(spark: SparkSession, ratios: DataFrame, register: DataFrame, r
 
 
 def publish_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create or replace the clean-ratios, clean-companies and mart views on the newest version; one row per view."""
     return publish_views(spark, ratios_raw(spark, data_dir), register_raw(spark, data_dir))
 
 
@@ -284,6 +285,7 @@ def materialize_mart(mart: DataFrame, path: str, spread: int = 8) -> DataFrame:
 
 
 def materialize_kpi_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the current mart partitioned by closing year; rows stored per year."""
     work = new_work_dir(spark, "mart")
     return materialize_mart(context.current_mart(spark, data_dir), f"{work}/kpi_mart_current")
 
@@ -343,11 +345,13 @@ def merge_versions(
 
 
 def upsert_current_companies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each register version's clean records into a current-companies table, oldest first."""
     path = f"{new_work_dir(spark, 'upsert')}/current_companies"
     return merge_versions(spark, register_raw(spark, data_dir), lambda df: clean_companies(df, None), [SIREN], path)
 
 
 def upsert_current_filings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each ratio version's complete filings into a current-filings table, oldest first."""
     path = f"{new_work_dir(spark, 'upsert')}/current_filings"
     return merge_versions(
         spark, storage_free(ratios_raw(spark, data_dir)), lambda df: clean_ratios(df, None), FILING_KEY, path
@@ -355,6 +359,7 @@ def upsert_current_filings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_history_scd2_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity spans of each company's labelled attributes across register versions."""
     return history.company_spans(register_raw(spark, data_dir))
 
 
