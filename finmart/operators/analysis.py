@@ -288,3 +288,12 @@ def approx_growth_median_by_sector_year(mart: DataFrame) -> DataFrame:
             F.percentile_approx(g, 0.5, QUANTILE_ACCURACY).cast("double").alias("median_growth"),
         )
     )
+
+
+def preview(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
+    """The first `n` rows for inspection, in key order when `order_by` is given.
+
+    Planned as a top-n (each task keeps n rows), so the whole table is never
+    sorted or gathered.
+    """
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

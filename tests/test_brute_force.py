@@ -206,3 +206,11 @@ def test_remerging_a_version_changes_nothing(spark, sf01):
     for v in (versions[-1], versions[0]):
         again = history.merge_latest(stored, clean_companies(history.stamped_at(reg, v), None), ["siren"])
         assert sorted(map(tuple, again.collect())) == before
+
+
+def test_preview_is_the_key_ordered_top(spark, sf01):
+    mart = context.current_mart(spark, sf01)
+    keys = ["siren", "date_cloture_exercice"]
+    got = [(r["siren"], r["date_cloture_exercice"]) for r in analysis.preview(mart, 10, keys).collect()]
+    want = sorted((r["siren"], r["date_cloture_exercice"]) for r in mart.select(*keys).collect())[:10]
+    assert got == want
