@@ -297,3 +297,32 @@ def preview(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> Da
     sorted or gathered.
     """
     return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+BENCHMARK_RATIOS = ["marge_ebe", "taux_d_endettement", "autonomie_financiere", "ratio_de_liquidite", "caf_sur_ca"]
+
+
+def sector_kpi_benchmarks(mart: DataFrame, ratios: list[str] | None = None) -> DataFrame:
+    """Exact quartiles (linear interpolation) of headline ratios per sector and closing year.
+
+    One row per (sector, year, ratio): filings with a value, q1, median, q3.
+    Each exact percentile keeps a value -> count map per group, so memory
+    follows the number of distinct values, and partial maps merge map-side.
+    """
+    ratios = ratios or BENCHMARK_RATIOS
+    long = mart.select(
+        SECTOR,
+        closing_year().alias("closing_year"),
+        F.explode(F.array(*[F.struct(F.lit(r).alias("ratio"), F.col(r).cast("double").alias("value")) for r in ratios])).alias("m"),
+    ).select(SECTOR, "closing_year", "m.ratio", "m.value").where(F.col("value").isNotNull())
+    q = F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    agg = long.groupBy(SECTOR, "closing_year", "ratio").agg(F.count("*").alias("filings"), q.alias("_q"))
+    return agg.select(
+        SECTOR,
+        "closing_year",
+        "ratio",
+        "filings",
+        F.col("_q")[0].alias("q1"),
+        F.col("_q")[1].alias("median"),
+        F.col("_q")[2].alias("q3"),
+    )

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .. import rules
 from ..functions.classify import null_safe_differs
 from ..schemas import COMPANY_ATTRIBUTES, SIREN, STAMP_TS
 from .cleaning import complete_companies, latest_per_key, with_company_labels
@@ -62,3 +63,53 @@ def company_spans(register: DataFrame) -> DataFrame:
     return spans.select(
         SIREN, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), *COMPANY_ATTRIBUTES
     )
+
+
+def register_churn(register: DataFrame) -> DataFrame:
+    """Per register version: companies entering, leaving and newly ceased against the previous version.
+
+    Clean records are taken per version; each company's records are compared
+    with its own previous version by a window over at most one row per
+    version. Leavers are counted at the version after their last record.
+    The first version counts every company as entering.
+    """
+    valid = complete_companies(register.where(F.col(STAMP_TS).isNotNull()))
+    per_version = with_company_labels(latest_per_key(valid, [SIREN, STAMP_TS])).select(SIREN, STAMP_TS, "etat_administratif")
+    versions = per_version.select(STAMP_TS).distinct()
+    ordered = Window.orderBy(STAMP_TS)
+    # One row per version: a window over the distinct versions only.
+    version_order = versions.select(
+        STAMP_TS, F.lead(STAMP_TS).over(ordered).alias("_next_version"), F.lag(STAMP_TS).over(ordered).alias("_prev_version")
+    )
+    w = Window.partitionBy(SIREN).orderBy(STAMP_TS)
+    seq = per_version.join(F.broadcast(version_order), STAMP_TS).select(
+        SIREN,
+        STAMP_TS,
+        "_next_version",
+        "_prev_version",
+        "etat_administratif",
+        F.lag(STAMP_TS).over(w).alias("_own_prev"),
+        F.lag("etat_administratif").over(w).alias("_prev_status"),
+        F.lead(STAMP_TS).over(w).alias("_own_next"),
+    )
+    entering = seq.where(F.col("_own_prev").isNull() | (F.col("_own_prev") != F.col("_prev_version"))).groupBy(
+        F.col(STAMP_TS).alias("version")
+    ).agg(F.count("*").alias("entered"))
+    leaving = seq.where(
+        F.col("_next_version").isNotNull() & (F.col("_own_next").isNull() | (F.col("_own_next") != F.col("_next_version")))
+    ).groupBy(F.col("_next_version").alias("version")).agg(F.count("*").alias("left"))
+    ceasing = seq.where(
+        (F.col("_own_prev") == F.col("_prev_version"))
+        & (F.col("etat_administratif") == F.lit(rules.CEASED))
+        & F.col("_prev_status").isNotNull()
+        & (F.col("_prev_status") != F.lit(rules.CEASED))
+    ).groupBy(F.col(STAMP_TS).alias("version")).agg(F.count("*").alias("ceased"))
+    companies = per_version.groupBy(F.col(STAMP_TS).alias("version")).agg(F.count("*").alias("companies"))
+    out = companies.join(entering, "version", "left").join(leaving, "version", "left").join(ceasing, "version", "left")
+    return out.select(
+        "version",
+        "companies",
+        F.coalesce("entered", F.lit(0)).cast("bigint").alias("entered"),
+        F.coalesce("left", F.lit(0)).cast("bigint").alias("left"),
+        F.coalesce("ceased", F.lit(0)).cast("bigint").alias("ceased"),
+    )

@@ -96,3 +96,8 @@ def kpi_peer_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_filing_loss_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of a net loss in each company's next filing, for its latest filing."""
     return models.next_filing_loss(context.current_mart(spark, data_dir))
+
+
+def sector_kpi_benchmarks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles of the headline ratios per sector and closing year, for peer benchmarking."""
+    return analysis.sector_kpi_benchmarks(context.current_mart(spark, data_dir))

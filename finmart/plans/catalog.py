@@ -38,12 +38,14 @@ JOBS = {
     "approx_growth_median_by_sector_year": analytics.approx_growth_median_by_sector_year_job,
     "kpi_peer_clusters": analytics.kpi_peer_clusters_job,
     "next_filing_loss_model": analytics.next_filing_loss_model_job,
+    "sector_kpi_benchmarks": analytics.sector_kpi_benchmarks_job,
     "list_versions": monitoring.list_versions_job,
     "resolve_version": monitoring.resolve_version_job,
     "version_history": monitoring.version_history_job,
     "version_coverage": monitoring.version_coverage_job,
     "version_changes": monitoring.version_changes_job,
     "register_version_changes": monitoring.register_version_changes_job,
+    "register_churn": monitoring.register_churn_job,
     "table_row_counts": monitoring.table_row_counts_job,
     "unstamped_rows_report": monitoring.unstamped_rows_report_job,
     "duplicate_filing_keys": monitoring.duplicate_filing_keys_job,

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ..functions.classify import null_safe_differs
-from ..operators import landing, quality, versions
+from ..operators import history, landing, quality, versions
 from ..operators.cleaning import clean_companies, clean_ratios, complete_companies, latest_per_key
 from ..schemas import COMPANY_ATTRIBUTES, FILING_KEY, RATIO_AMOUNTS, RATIO_MEASURES, SIREN
 from ..sources.tables import RATIOS_RAW, REGISTER_RAW, landing_files, ratios_raw, register_raw
@@ -227,3 +227,8 @@ def count_files_by_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_landed_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files written more than a day after the batch time in their name."""
     return landing.late_landed_files(landing_files(spark, data_dir))
+
+
+def register_churn_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies per register version, with those entering, leaving and newly ceased."""
+    return history.register_churn(register_raw(spark, data_dir))

@@ -70,6 +70,8 @@ JOBS = {
     "materialize_clean_tables": pipeline.materialize_clean_tables_job,
     "publish_views": pipeline.publish_views_job,
     "keep_columns_export": pipeline.keep_columns_export_job,
+    "sector_kpi_benchmarks": analytics.sector_kpi_benchmarks_job,
+    "register_churn": monitoring.register_churn_job,
 }
 
 
