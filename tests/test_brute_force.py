@@ -1,6 +1,8 @@
 """Jobs without a SQL restatement, checked against brute-force computations in Python."""
 
+import datetime as dt
 import math
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -8,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Window
 
 from finmart.operators import analysis, history, markov, models
 from finmart.operators.cleaning import clean_companies, clean_ratios
@@ -183,17 +187,43 @@ def test_peer_clusters_cover_each_company_once(spark, sf01):
     assert all(sizes[r["cluster"]] == r["cluster_size"] for r in rows)
 
 
-def test_loss_model_beats_chance_on_held_out_companies(spark, sf01):
-    mart = context.current_mart(spark, sf01)
-    rows = models.loss_training_rows(mart).where(F.col("label").isNotNull())
-    # Held-out companies: a stable split by company, so no company is on both sides.
+def signal_mart(spark, companies=300, years=5):
+    """Made-up filings for the test: a company's next filing is a loss exactly when its debt ratio is above 100."""
+    rng = random.Random(7)
+    rows = []
+    for c in range(companies):
+        for y in range(years):
+            debt = rng.uniform(0, 200)
+            rows.append((f"{c:09d}", dt.date(2015 + y, 12, 31), debt, rng.uniform(0, 60)))
+    df = spark.createDataFrame(rows, "siren string, date_cloture_exercice date, taux_d_endettement double, autonomie_financiere double")
+    w = Window.partitionBy("siren").orderBy("date_cloture_exercice")
+    prev_debt = F.lag("taux_d_endettement").over(w)
+    df = df.withColumn("resultat_net", F.when(prev_debt > 100, F.lit(-1000)).otherwise(F.lit(1000)).cast("bigint"))
+    extra = [c for c in models.LOSS_FEATURES if c not in df.columns and c != "current_loss"]
+    return df.select("*", *[F.lit(0.0).alias(c) for c in extra], F.lit("S").alias("secteur_activite"))
+
+
+def test_loss_model_learns_a_planted_signal_on_held_out_companies(spark):
+    rows = models.loss_training_rows(signal_mart(spark)).where(F.col("label").isNotNull())
     held_out = F.pmod(F.xxhash64("siren"), F.lit(5)) == 0
     model = models.fit_loss_model(rows.where(~held_out))
-    held = model.transform(rows.where(held_out))
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(held)
-    assert auc > 0.5
-    scored = analytics.next_filing_loss_model_job(spark, sf01).collect()
-    assert all(0.0 <= r["loss_probability"] <= 1.0 for r in scored)
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
+        model.transform(rows.where(held_out))
+    )
+    assert auc > 0.95
+
+
+def test_loss_probabilities_match_the_base_rate(spark, sf01):
+    mart = context.current_mart(spark, sf01)
+    scored = analytics.next_filing_loss_model_job(spark, sf01)
+    rows = scored.collect()
+    assert len(rows) == mart.select("siren").distinct().count()
+    assert all(0.0 <= r["loss_probability"] <= 1.0 for r in rows)
+    labels = models.loss_training_rows(mart).where(F.col("label").isNotNull())
+    base = labels.agg(F.avg("label")).first()[0]
+    model = models.fit_loss_model(labels)
+    mean_p = model.transform(labels).select(vector_to_array("probability")[1].alias("p")).agg(F.avg("p")).first()[0]
+    assert abs(mean_p - base) < 0.02
 
 
 def test_remerging_a_version_changes_nothing(spark, sf01):
