@@ -70,19 +70,33 @@ def register_churn(register: DataFrame) -> DataFrame:
 
     Clean records are taken per version; each company's records are compared
     with its own previous version by a window over at most one row per
-    version. Leavers are counted at the version after their last record.
-    The first version counts every company as entering.
+    version, and all counts come from one aggregation of per-record events.
+    Leavers are counted at the version after their last record. The first
+    version counts every company as entering.
     """
     valid = complete_companies(register.where(F.col(STAMP_TS).isNotNull()))
     per_version = with_company_labels(latest_per_key(valid, [SIREN, STAMP_TS])).select(SIREN, STAMP_TS, "etat_administratif")
-    versions = per_version.select(STAMP_TS).distinct()
-    ordered = Window.orderBy(STAMP_TS)
-    # One row per version: a window over the distinct versions only.
-    version_order = versions.select(
-        STAMP_TS, F.lead(STAMP_TS).over(ordered).alias("_next_version"), F.lag(STAMP_TS).over(ordered).alias("_prev_version")
+    # The version stamps are one per extraction run: a short list, looked up as constants.
+    stamps = sorted(r["v"] for r in per_version.select(F.unix_micros(STAMP_TS).alias("v")).distinct().collect())
+    prev_of = dict(zip(stamps[1:], stamps[:-1]))
+    next_of = dict(zip(stamps[:-1], stamps[1:]))
+    own = F.unix_micros(STAMP_TS)
+
+    def stamp_lookup(table: dict[int, int]):
+        if not table:
+            return F.lit(None).cast("timestamp")
+        keyed = F.create_map(*[F.lit(x) for kv in table.items() for x in kv])
+        return F.timestamp_micros(keyed[own])
+
+    version_order = per_version.select(
+        SIREN,
+        STAMP_TS,
+        "etat_administratif",
+        stamp_lookup(next_of).alias("_next_version"),
+        stamp_lookup(prev_of).alias("_prev_version"),
     )
     w = Window.partitionBy(SIREN).orderBy(STAMP_TS)
-    seq = per_version.join(F.broadcast(version_order), STAMP_TS).select(
+    seq = version_order.select(
         SIREN,
         STAMP_TS,
         "_next_version",
@@ -92,24 +106,32 @@ def register_churn(register: DataFrame) -> DataFrame:
         F.lag("etat_administratif").over(w).alias("_prev_status"),
         F.lead(STAMP_TS).over(w).alias("_own_next"),
     )
-    entering = seq.where(F.col("_own_prev").isNull() | (F.col("_own_prev") != F.col("_prev_version"))).groupBy(
-        F.col(STAMP_TS).alias("version")
-    ).agg(F.count("*").alias("entered"))
-    leaving = seq.where(
-        F.col("_next_version").isNotNull() & (F.col("_own_next").isNull() | (F.col("_own_next") != F.col("_next_version")))
-    ).groupBy(F.col("_next_version").alias("version")).agg(F.count("*").alias("left"))
-    ceasing = seq.where(
+    entered = F.col("_own_prev").isNull() | (F.col("_own_prev") != F.col("_prev_version"))
+    left = F.col("_next_version").isNotNull() & (
+        F.col("_own_next").isNull() | (F.col("_own_next") != F.col("_next_version"))
+    )
+    ceased = (
         (F.col("_own_prev") == F.col("_prev_version"))
         & (F.col("etat_administratif") == F.lit(rules.CEASED))
         & F.col("_prev_status").isNotNull()
         & (F.col("_prev_status") != F.lit(rules.CEASED))
-    ).groupBy(F.col(STAMP_TS).alias("version")).agg(F.count("*").alias("ceased"))
-    companies = per_version.groupBy(F.col(STAMP_TS).alias("version")).agg(F.count("*").alias("companies"))
-    out = companies.join(entering, "version", "left").join(leaving, "version", "left").join(ceasing, "version", "left")
-    return out.select(
-        "version",
-        "companies",
-        F.coalesce("entered", F.lit(0)).cast("bigint").alias("entered"),
-        F.coalesce("left", F.lit(0)).cast("bigint").alias("left"),
-        F.coalesce("ceased", F.lit(0)).cast("bigint").alias("ceased"),
+    )
+
+    def event(version, kind: str):
+        return F.struct(version.alias("version"), F.lit(kind).alias("kind"))
+
+    # Each record yields its events: present and maybe entered or ceased at its
+    # version, and left at the next version when it is missing there.
+    events = seq.select(
+        F.explode(
+            F.array(
+                event(F.col(STAMP_TS), "companies"),
+                event(F.when(entered, F.col(STAMP_TS)), "entered"),
+                event(F.when(left, F.col("_next_version")), "left"),
+                event(F.when(ceased, F.col(STAMP_TS)), "ceased"),
+            )
+        ).alias("e")
+    ).select("e.*").where(F.col("version").isNotNull())
+    return events.groupBy("version").agg(
+        *[F.count_if(F.col("kind") == k).alias(k) for k in ("companies", "entered", "left", "ceased")]
     )

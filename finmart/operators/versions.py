@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import rules
@@ -102,14 +102,19 @@ def resolved_version_frame(history: DataFrame, requested: str | None = None) ->
 
 
 def version_history(history: DataFrame, n: int = 10) -> DataFrame:
-    """The `n` newest versions with rank, formatted texts, status and the total count."""
+    """The `n` newest versions with rank, formatted texts, status and the total count.
+
+    The n newest stamps are collected (n scalars) and ranked by their position
+    in that list; the total is a scalar subquery over the distinct stamps.
+    """
     versions = history.where(F.col(STAMP_TS).isNotNull()).select(F.col(STAMP_TS).alias("version")).distinct()
     total = versions.agg(F.count("*")).scalar()
-    newest = versions.orderBy(F.col("version").desc()).limit(n)
-    # A single window over at most n rows: the top-n above bounds it.
-    ranked = newest.withColumn("rank", F.row_number().over(Window.orderBy(F.col("version").desc())))
+    newest = newest_versions(history, n)
+    ranks = F.create_map(*[F.lit(x) for i, v in enumerate(newest) for x in (v, i + 1)]) if newest else None
+    rank = ranks[F.unix_micros("version")] if ranks is not None else F.lit(None)
+    ranked = versions.select("version", rank.cast("int").alias("rank")).where(F.col("rank").isNotNull())
     return ranked.select(
-        F.col("rank").cast("int").alias("rank"),
+        "rank",
         "version",
         F.date_format("version", "yyyy-MM-dd HH:mm:ss").alias("timestamp_text"),
         F.date_format("version", "yyyy-MM-dd").alias("date_text"),
