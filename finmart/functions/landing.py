@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from .classify import as_col
+from .timeutil import parse_utc
 
 # Landing-name rule: a prefix ending in '/', a yyyy-MM folder, a non-empty source,
 # '__', the batch date and clock time, and a parquet or csv extension at the very end.
@@ -25,8 +26,8 @@ def _group(path: Column, idx: int, pattern: str = LANDING_NAME_PATTERN) -> Colum
 
 
 def batch_timestamp(date_text: Column, time_text: Column) -> Column:
-    """Timestamp of a batch date and HH-mm-ss time; NULL when not a real calendar time."""
-    return F.try_to_timestamp(F.concat_ws(" ", date_text, time_text), F.lit(BATCH_TIME_FORMAT))
+    """UTC timestamp of a batch date and HH-mm-ss time; NULL when not a real calendar time."""
+    return parse_utc(F.concat_ws(" ", date_text, time_text), BATCH_TIME_FORMAT)
 
 
 def parsed_name_columns(path: str | Column = "path") -> dict[str, Column]:

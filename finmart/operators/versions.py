@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import rules
+from ..functions.timeutil import utc_format
 from ..schemas import STAMP_TS
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -107,6 +108,7 @@ def version_history(history: DataFrame, n: int = 10) -> DataFrame:
     The n newest stamps are collected (n scalars) and ranked by their position
     in that list; the total is a scalar subquery over the distinct stamps.
     """
+    spark = history.sparkSession
     versions = history.where(F.col(STAMP_TS).isNotNull()).select(F.col(STAMP_TS).alias("version")).distinct()
     total = versions.agg(F.count("*")).scalar()
     newest = newest_versions(history, n)
@@ -116,9 +118,9 @@ def version_history(history: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select(
         "rank",
         "version",
-        F.date_format("version", "yyyy-MM-dd HH:mm:ss").alias("timestamp_text"),
-        F.date_format("version", "yyyy-MM-dd").alias("date_text"),
-        F.date_format("version", "HH:mm:ss").alias("time_text"),
+        utc_format(F.col("version"), "yyyy-MM-dd HH:mm:ss", spark).alias("timestamp_text"),
+        utc_format(F.col("version"), "yyyy-MM-dd", spark).alias("date_text"),
+        utc_format(F.col("version"), "HH:mm:ss", spark).alias("time_text"),
         F.when(F.col("rank") == 1, F.lit(rules.NEWEST_VERSION_STATUS))
         .otherwise(F.lit(rules.OLDER_VERSION_STATUS))
         .alias("status"),

@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.timeutil import parse_utc
 from ..operators import history, landing, quality, versions
 from ..operators.cleaning import clean_companies, clean_ratios, storage_free
 from ..operators.mart import kpi_mart
@@ -122,7 +123,7 @@ def rerun_load_after_stop_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stamp_unstamped_history(spark: SparkSession, base: DataFrame, overlay_path: str, stamp_time: str, source: str) -> DataFrame:
-    """Stamp rows loaded without a batch stamp, rewriting only the batches that hold them.
+    """Stamp rows loaded without a batch stamp (`stamp_time` is UTC), rewriting only the batches that hold them.
 
     Only those batches' rows are read and written (into the overlay); the
     rewritten rows are checkpointed first, so the overwrite never reads the
@@ -131,7 +132,7 @@ def stamp_unstamped_history(spark: SparkSession, base: DataFrame, overlay_path:
     table = layered_history(spark, base, overlay_path, source)
     touched = table.where(F.col(STAMP_TS).isNull()).select(BATCH_ID).distinct()
     rows = table.join(touched, BATCH_ID, "left_semi")
-    stamped = ingest.stamp_batch(rows, F.to_timestamp(F.lit(stamp_time))).checkpoint()
+    stamped = ingest.stamp_batch(rows, parse_utc(F.lit(stamp_time), "yyyy-MM-dd HH:mm:ss", lenient=False)).checkpoint()
     ingest.write_batch_partitions(stamped, overlay_path)
     return layered_history(spark, base, overlay_path, source)
 

@@ -26,7 +26,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def with_batch(base: DataFrame, source: str) -> DataFrame:
     """Declared columns plus `batch_id`: the stored one, else the batch of the stamp."""
-    batch = F.col(BATCH_ID) if BATCH_ID in base.columns else batch_id_of_stamp(F.col(STAMP_TS))
+    batch = F.col(BATCH_ID) if BATCH_ID in base.columns else batch_id_of_stamp(F.col(STAMP_TS), base.sparkSession)
     return base.select(*conformed_columns(base, source), batch.alias(BATCH_ID))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.landing import landing_file_name
+from ..functions.timeutil import parse_utc, utc_date, utc_format
 from ..operators import landing
 from ..schemas import BATCH_ID, STAMP_DATE, STAMP_TS
 from .tables import SOURCE_SCHEMAS
@@ -45,19 +46,20 @@ def ensure_history_columns(df: DataFrame) -> DataFrame:
 
 
 def stamp_batch(df: DataFrame, batch_ts: Column) -> DataFrame:
-    """Unstamped rows get the batch time and its date; stamped rows keep both values."""
+    """Unstamped rows get the batch time and its (UTC) date; stamped rows keep both values."""
     df = ensure_history_columns(df)
     unstamped = F.col(STAMP_TS).isNull()
     return df.withColumns(
         {
             STAMP_TS: F.coalesce(F.col(STAMP_TS), batch_ts),
-            STAMP_DATE: F.when(unstamped, F.to_date(batch_ts)).otherwise(F.col(STAMP_DATE)),
+            STAMP_DATE: F.when(unstamped, utc_date(batch_ts, df.sparkSession)).otherwise(F.col(STAMP_DATE)),
         }
     )
 
 
-def batch_id_of_stamp(ts: Column) -> Column:
-    return F.coalesce(F.date_format(ts, "yyyy-MM-dd_HH-mm-ss"), F.lit(UNSTAMPED_BATCH))
+def batch_id_of_stamp(ts: Column, spark: SparkSession) -> Column:
+    """The batch id (UTC `yyyy-MM-dd_HH-mm-ss`) of a stamp; `unstamped` for NULL."""
+    return F.coalesce(utc_format(ts, "yyyy-MM-dd_HH-mm-ss", spark), F.lit(UNSTAMPED_BATCH))
 
 
 # --- history tables ------------------------------------------------------------------------
@@ -109,7 +111,7 @@ def init_history(df: DataFrame, source: str, history_path: str) -> None:
 
     Rows are assigned to the batch of their stamp; unstamped rows to `unstamped`.
     """
-    out = conform_to_source(df, source).withColumn(BATCH_ID, batch_id_of_stamp(F.col(STAMP_TS)))
+    out = conform_to_source(df, source).withColumn(BATCH_ID, batch_id_of_stamp(F.col(STAMP_TS), df.sparkSession))
     write_batch_partitions(spread_for_partitioned_write(out, BATCH_ID, "siren"), history_path)
 
 
@@ -137,7 +139,8 @@ def choose_batch(listing: DataFrame, batch_id: str | None = None, day: str | Non
 
 
 def batch_time_literal(batch_id: str) -> Column:
-    return F.to_timestamp(F.lit(batch_id), "yyyy-MM-dd_HH-mm-ss")
+    """The UTC time a batch id names."""
+    return parse_utc(F.lit(batch_id), "yyyy-MM-dd_HH-mm-ss", lenient=False)
 
 
 def load_batch(
