@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -216,9 +216,9 @@ def land_snapshot(
 ) -> DataFrame:
     """Write each active source (or only the named one) as Parquet under one shared run time.
 
-    Rows written are counted by an observation on the write itself. A failing
-    source is reported with ok false and does not stop the others; an unknown
-    name gives an empty report.
+    Rows written are counted from the stored files (a column-less count, read
+    from Parquet footers). A failing source is reported with ok false and does
+    not stop the others; an unknown name gives an empty report.
     """
     texts = run_time_texts(run_ts)
     results = []
@@ -228,12 +228,10 @@ def land_snapshot(
         if active is not None and not active.get(source, True):
             continue
         rel = landing_file_name(root, source, texts)
-        obs = Observation(f"land_{source}")
+        target = f"{landing_base.rstrip('/')}/{rel}"
         try:
-            df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
-                f"{landing_base.rstrip('/')}/{rel}"
-            )
-            results.append((source, rel, int(obs.get["rows"]), True))
+            df.write.mode("errorifexists").parquet(target)
+            results.append((source, rel, spark.read.parquet(target).count(), True))
         except Exception:
             results.append((source, rel, 0, False))
     schema = "source string, path string, rows_written bigint, ok boolean"
