@@ -1,6 +1,6 @@
 """Column lists and declared types of the two source histories and their outputs.
 
-Column names are French because they are the published data contract of the
+Column names are French because they are the column names of the published
 ratio and register exports; function names elsewhere are English.
 """
 
