@@ -72,6 +72,12 @@ def newest_versions(history: DataFrame, n: int) -> list[int]:
     return [r["v"] for r in rows]
 
 
+def all_versions(history: DataFrame) -> list[int]:
+    """Every version as microseconds, oldest first: one scalar per extraction run."""
+    rows = history.where(F.col(STAMP_TS).isNotNull()).select(F.unix_micros(F.col(STAMP_TS)).alias("v")).distinct().collect()
+    return sorted(r["v"] for r in rows)
+
+
 def resolve_version(history: DataFrame, requested: str | None = None, strict: bool = False) -> int | None:
     """The requested version if the history has it, else the newest; None without versions.
 

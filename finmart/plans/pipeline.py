@@ -335,7 +335,7 @@ def merge_versions(
     what it reads, and a failed merge leaves the previous snapshot intact.
     Returns the newest snapshot.
     """
-    ordered = list(reversed(versions.newest_versions(history_df, 1_000_000)))
+    ordered = versions.all_versions(history_df)
     stored = None
     for i, v in enumerate([None] + ordered):
         incoming = clean(history.stamped_at(history_df, v))

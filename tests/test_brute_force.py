@@ -15,7 +15,7 @@ from pyspark.sql import Window
 
 from finmart.operators import analysis, history, markov, models
 from finmart.operators.cleaning import clean_companies, clean_ratios
-from finmart.operators.versions import newest_versions
+from finmart.operators.versions import all_versions, newest_versions
 from finmart.plans import analytics, cleaned, context, monitoring, pipeline
 from finmart.schemas import COMPANY_ATTRIBUTES, MART_COLUMNS
 from finmart.sources.tables import ratios_raw, register_raw
@@ -123,7 +123,7 @@ def test_upserts_equal_whole_history_cleaning(spark, sf01):
 def test_company_spans_against_versions(spark, sf01):
     reg = register_raw(spark, sf01)
     records = defaultdict(list)
-    for v in sorted(newest_versions(reg, 1000)):
+    for v in all_versions(reg):
         for r in clean_companies(reg, v).collect():
             records[r["siren"]].append((r["extraction_timestamp"], tuple(r[c] for c in COMPANY_ATTRIBUTES)))
     expected = set()
@@ -228,7 +228,7 @@ def test_loss_probabilities_match_the_base_rate(spark, sf01):
 
 def test_remerging_a_version_changes_nothing(spark, sf01):
     reg = register_raw(spark, sf01)
-    versions = sorted(newest_versions(reg, 100))
+    versions = all_versions(reg)
     stored = None
     for v in versions:
         stored = history.merge_latest(stored, clean_companies(history.stamped_at(reg, v), None), ["siren"])
