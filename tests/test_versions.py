@@ -1,10 +1,12 @@
 """Version listing and resolution."""
 
 import datetime as dt
+import tempfile
 
 import pytest
 
 from finmart.operators import versions
+from finmart.plans import monitoring
 
 from .rows import ratio_row, ratios_df
 
@@ -55,3 +57,8 @@ def test_version_history(history):
         (2, "2025-09-01 02:00:00", "Disponible", 2),
     ]
     assert rows[0]["time_text"] == "14:30:15" and rows[0]["date_text"] == "2025-12-01"
+
+
+def test_row_counts_report_zero_for_unreadable_tables(spark):
+    out = {r["table_name"]: r["row_count"] for r in monitoring.table_row_counts_job(spark, tempfile.mkdtemp()).collect()}
+    assert out == {"ratios_inpi_raw": 0, "stock_entreprises_raw": 0, "v_kpi_mart": 0}
