@@ -2,9 +2,10 @@
 
 import datetime as dt
 
-from finmart.operators.cleaning import clean_ratios
+from finmart.operators.cleaning import clean_companies, clean_ratios
 from finmart.operators.mart import kpi_mart
 from finmart.operators.versions import resolve_version
+from finmart.plans import pipeline
 from finmart.schemas import MART_COLUMNS
 
 from .rows import register_row, register_df, ratio_row, ratios_df
@@ -75,3 +76,19 @@ def test_older_complete_filing_beats_newer_incomplete_one_over_history(spark):
 def test_nan_counts_as_present(spark):
     out = clean_ratios(ratios_df(spark, [ratio_row(marge_ebe=float("nan"))]), None).collect()
     assert len(out) == 1
+
+
+def test_no_versions_publishes_nothing(spark):
+    ratios = ratios_df(spark, [ratio_row(extraction_timestamp=None, extraction_date=None)])
+    register = register_df(spark, [register_row()])
+    report = {r["view_name"]: r for r in pipeline.publish_views(spark, ratios, register).collect()}
+    assert set(report) == {"v_ratios_cleaned", "v_stock_cleaned", "v_kpi_mart"}
+    assert not any(r["ok"] for r in report.values())
+    assert all(r["version"] is None for r in report.values())
+
+
+def test_register_without_the_version_gives_no_companies(spark):
+    other = dt.datetime(2025, 6, 2, 2, 0)
+    register = register_df(spark, [register_row(extraction_timestamp=other, extraction_date=other.date())])
+    version = resolve_version(ratios_df(spark, [ratio_row()]))
+    assert clean_companies(register, version).count() == 0
