@@ -9,6 +9,7 @@ never rewritten.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -201,6 +202,63 @@ def _union_all(parts: list[DataFrame], spark: SparkSession) -> DataFrame:
 # --- landing exports ---------------------------------------------------------------------------
 
 
+@dataclass(frozen=True)
+class SourceSpec:
+    """A configured source: where its export lives, in which format, and whether it is landed."""
+
+    name: str
+    uri: str
+    fmt: str = "parquet"
+    active: bool = True
+    description: str = ""
+
+
+def read_source(spark: SparkSession, spec: SourceSpec) -> DataFrame:
+    """The export of a source. Text formats are read with the source's declared schema."""
+    if spec.fmt == "parquet":
+        return spark.read.parquet(spec.uri)
+    schema = SOURCE_SCHEMAS[spec.name]
+    reader = (
+        spark.read.schema(schema)
+        .option("mode", "PERMISSIVE")
+        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+        .option("dateFormat", CSV_DATE_FORMAT)
+    )
+    if spec.fmt == "csv":
+        return reader.option("header", True).option("multiLine", True).option("escape", '"').csv(spec.uri)
+    if spec.fmt == "json":
+        return reader.json(spec.uri)
+    raise ValueError(f"unsupported source format {spec.fmt!r}")
+
+
+def land_sources(
+    spark: SparkSession,
+    specs: list[SourceSpec],
+    landing_base: str,
+    run_ts: datetime,
+    root: str = "raw_data",
+    only: str | None = None,
+) -> DataFrame:
+    """Land every active configured source, or only the named one, under one run time."""
+    chosen = {s.name: s for s in specs if (s.name == only if only is not None else s.active)}
+    frames = {}
+    failed = []
+    for name, spec in chosen.items():
+        try:
+            frames[name] = read_source(spark, spec)
+        except Exception:
+            failed.append(name)
+    report = land_snapshot(spark, frames, landing_base, run_ts, root)
+    if not failed:
+        return report
+    texts = run_time_texts(run_ts)
+    missing = spark.createDataFrame(
+        [(n, landing_file_name(root, n, texts), 0, False) for n in failed],
+        "source string, path string, rows_written bigint, ok boolean",
+    )
+    return report.unionByName(missing)
+
+
 def run_time_texts(run_ts: datetime) -> tuple[str, str, str]:
     return run_ts.strftime("%Y-%m"), run_ts.strftime("%Y-%m-%d"), run_ts.strftime("%H-%M-%S")
 

@@ -157,3 +157,24 @@ def test_retained_history_keeps_all_or_newest(spark, sf01):
     assert retain_history(raw, ["siren", "date_cloture_exercice"], keep_all=True).count() == raw.count()
     newest = retain_history(raw, ["siren", "date_cloture_exercice"])
     assert newest.count() == raw.select("siren", "date_cloture_exercice").distinct().count()
+
+
+def test_configured_sources_are_landed_when_active(spark, sf01):
+    base = tempfile.mkdtemp(prefix="finmart-sources-")
+    csv_path = os.path.join(tempfile.mkdtemp(prefix="finmart-export-"), "register.csv")
+    register = pipeline.landed_sources(spark, sf01)[REGISTER_SOURCE].drop("source_file")
+    register.write.option("header", True).option("escape", '"').option(
+        "timestampFormat", ingest.CSV_TIMESTAMP_FORMAT
+    ).csv(csv_path)
+    specs = [
+        ingest.SourceSpec(RATIOS_SOURCE, f"{sf01}/ratios_inpi_landed.parquet"),
+        ingest.SourceSpec(REGISTER_SOURCE, csv_path, fmt="csv"),
+        ingest.SourceSpec("dormant_source", "/nowhere", active=False),
+    ]
+    report = {r["source"]: r for r in ingest.land_sources(spark, specs, base, dt.datetime(2026, 1, 10, 8, 0)).collect()}
+    assert set(report) == {RATIOS_SOURCE, REGISTER_SOURCE}
+    assert report[REGISTER_SOURCE]["rows_written"] == register.count() and report[REGISTER_SOURCE]["ok"]
+    broken = [ingest.SourceSpec(RATIOS_SOURCE, "/nowhere/at/all.parquet")]
+    failed = ingest.land_sources(spark, broken, base, dt.datetime(2026, 1, 11, 8, 0)).collect()
+    assert [(r["source"], r["ok"]) for r in failed] == [(RATIOS_SOURCE, False)]
+    assert ingest.land_sources(spark, specs, base, dt.datetime(2026, 1, 12, 8, 0), only="unknown").count() == 0
