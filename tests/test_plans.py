@@ -39,3 +39,19 @@ def test_period_filter_stays_above_the_growth_window(spark, sf01):
     period = next(i for i, l in enumerate(lines) if "Filter" in l and "date_cloture_exercice" in l and ">=" in l)
     lag = next(i for i, l in enumerate(lines) if "Window" in l and "lag(" in l)
     assert period < lag
+
+
+def test_mart_join_reuses_the_company_partitioning_when_not_broadcast(spark, sf01):
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {k: spark.conf.get(k) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        text = formatted(cleaned.kpi_mart_job(spark, sf01))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    tree = text.split("\n\n")[0]
+    assert "SortMergeJoin" in tree
+    # Three shuffles in all: two for the filings (key, then company) and one for the register.
+    assert tree.count("Exchange") == 3
