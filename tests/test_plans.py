@@ -43,14 +43,17 @@ def test_period_filter_stays_above_the_growth_window(spark, sf01):
 
 def test_mart_join_reuses_the_company_partitioning_when_not_broadcast(spark, sf01):
     keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
-    before = {k: spark.conf.get(k) for k in keys}
+    before = {k: spark.conf.get(k, None) for k in keys}
     try:
         for k in keys:
             spark.conf.set(k, "-1")
         text = formatted(cleaned.kpi_mart_job(spark, sf01))
     finally:
         for k, v in before.items():
-            spark.conf.set(k, v)
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     tree = text.split("\n\n")[0]
     assert "SortMergeJoin" in tree
     # Three shuffles in all: two for the filings (key, then company) and one for the register.
