@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import CLOSING_DATE, SIREN
+from ..session import shared_dir
 from .analysis import SECTOR, latest_filing_per_company
 
 # Ratio profile of a filing: leverage, liquidity, margins, cash generation and cycle days.
@@ -54,6 +55,7 @@ def peer_clusters(mart: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     Output: siren, closing date, sector, cluster id, distance to the cluster
     centre (in standardised units) and the cluster's size.
     """
+    shared_dir(mart.sparkSession)
     latest = _features(latest_filing_per_company(mart), PROFILE_FEATURES).checkpoint()
     cols = [f"_f_{n}" for n in PROFILE_FEATURES]
     pipeline = Pipeline(
@@ -115,6 +117,7 @@ def next_filing_loss(mart: DataFrame) -> DataFrame:
     Trains on every filing whose next filing is known and scores every
     company's latest mart filing.
     """
+    shared_dir(mart.sparkSession)
     rows = loss_training_rows(mart).checkpoint()
     model = fit_loss_model(rows.where(F.col("label").isNotNull()))
     current = rows.where(F.col("label").isNull())

@@ -19,7 +19,7 @@ from ..operators.mart import kpi_mart
 from ..rules import EXPORT_KEEP_LIST, EXPORT_RENAMES
 from ..schemas import BATCH_ID, CLOSING_DATE, FILING_KEY, RATIO_COLUMNS, RATIO_SCHEMA, SIREN, STAMP_TS
 from ..sources.tables import SOURCE_SCHEMAS
-from ..session import new_work_dir
+from ..session import new_work_dir, shared_dir
 from ..sources import ingest
 from ..sources.history import layered_history
 from ..sources.landing import read_landed_files, scan_folder
@@ -129,6 +129,7 @@ def stamp_unstamped_history(spark: SparkSession, base: DataFrame, overlay_path:
     rewritten rows are checkpointed first, so the overwrite never reads the
     files it replaces. Running it again changes nothing.
     """
+    shared_dir(spark)
     table = layered_history(spark, base, overlay_path, source)
     touched = table.where(F.col(STAMP_TS).isNull()).select(BATCH_ID).distinct()
     rows = table.join(touched, BATCH_ID, "left_semi")

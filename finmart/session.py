@@ -36,7 +36,7 @@ def build_session(master: str | None = None, app_name: str = "finmart", conf: di
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by `spark.checkpoint.dir`.
+    """The cluster-wide folder named by `spark.checkpoint.dir`, also made the checkpoint folder.
 
     Jobs that cut lineage or keep state write there, never to a machine-local
     folder. A local-mode session runs on one machine, so when it names no
