@@ -1,10 +1,14 @@
 """Landing-area listing: name parsing, batch choice, console counts."""
 
 import datetime as dt
+import glob
+import os
+import tempfile
 
 import pytest
 
 from finmart.operators import landing
+from finmart.sources.landing import scan_folder
 
 PATHS = [
     "raw_data/2025-12/",
@@ -80,3 +84,14 @@ def test_late_files_strictly_after_a_day(listing):
     late = landing.late_landed_files(listing).collect()
     assert [r["path"] for r in late] == [PATHS[1]]
     assert late[0]["delay_hours"] == pytest.approx(24 + 1 / 3600)
+
+
+def test_folder_scan_folds_part_files_into_one_object(spark):
+    base = tempfile.mkdtemp(prefix="finmart-scan-")
+    key = "raw_data/2026-01/ratios_inpi__2026-01-10_08-00-00.parquet"
+    spark.range(100).repartition(3).write.parquet(os.path.join(base, key))
+    parts = [p for p in glob.glob(os.path.join(base, key, "part-*"))]
+    rows = scan_folder(spark, base).collect()
+    assert [r["path"] for r in rows] == [key]
+    assert rows[0]["length"] == sum(os.path.getsize(p) for p in parts)
+    assert landing.parse_landing_paths(scan_folder(spark, base)).count() == 1
