@@ -47,3 +47,22 @@ def test_parser_matches_the_rule(spark, batch):
     }
     want = {p for p in map(python_parse, (b for b in batch if not b.endswith("/"))) if p is not None}
     assert got == want
+
+
+def python_recent(batch, n=20):
+    texts = set()
+    for p in batch:
+        if "__" in p:
+            text = p.split("__", 1)[1].split(".")[0]
+            if text.count("_") == 1:
+                texts.add(text)
+    top = sorted(texts, reverse=True)[:n]
+    return [(t, t.split("_")[0], t.split("_")[1].replace("-", ":")) for t in top]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(batch=st.lists(paths, min_size=1, max_size=40, unique=True))
+def test_recent_batches_match_the_loose_rule(spark, batch):
+    listing = spark.createDataFrame([(p, dt.datetime(2026, 1, 1), 1) for p in batch], "path string, modification_time timestamp, length bigint")
+    got = [tuple(r) for r in landing.recent_batches(listing).collect()]
+    assert got == python_recent(batch)
