@@ -10,8 +10,11 @@ def formatted(df) -> str:
 
 def test_version_filter_and_not_null_checks_reach_the_scan(spark, sf01):
     text = formatted(cleaned.kpi_mart_job(spark, sf01))
-    assert "EqualTo(extraction_timestamp" in text
-    assert "IsNotNull(type_bilan)" in text
+    pushed = [line for line in text.splitlines() if line.startswith("PushedFilters")]
+    assert len(pushed) == 2
+    assert all("EqualTo(extraction_timestamp" in line for line in pushed)
+    assert "IsNotNull(type_bilan)" in pushed[0] + pushed[1]
+    assert "IsNotNull(economieSocialeSolidaireUniteLegale)" in pushed[0] + pushed[1]
 
 
 def test_register_scan_reads_only_used_columns(spark, sf01):
