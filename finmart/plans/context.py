@@ -16,10 +16,12 @@ def current_version(spark: SparkSession, data_dir: str, requested: str | None =
 
 
 def current_clean_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete filings at the current version, one per company and closing date."""
     return clean_ratios(ratios_raw(spark, data_dir), current_version(spark, data_dir))
 
 
 def current_clean_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled register records at the current (ratio) version, one per company."""
     return clean_companies(register_raw(spark, data_dir), current_version(spark, data_dir))
 
 
