@@ -130,6 +130,7 @@ def latest_filing_per_company(mart: DataFrame) -> DataFrame:
 
 
 def company_latest_kpis(mart: DataFrame) -> DataFrame:
+    """Each company's latest mart filing with its headline risk indicators."""
     return latest_filing_per_company(mart.select(*LATEST_KPI_COLUMNS))
 
 
@@ -184,6 +185,7 @@ def risk_transitions(mart: DataFrame) -> DataFrame:
 
 
 def risk_transition_matrix(mart: DataFrame) -> DataFrame:
+    """Risk-class moves between consecutive mart filings: counts and share of each origin class."""
     counts = risk_transitions(mart)
     # The window runs over the aggregated pairs: at most one row per class pair.
     out_total = F.sum("transitions").over(Window.partitionBy("from_class"))

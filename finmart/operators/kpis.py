@@ -28,6 +28,7 @@ def ratio_to_revenue(amount: str) -> Column:
 
 
 def solvency_zone() -> Column:
+    """Solvency zone from debt and equity ratios; either NULL gives 'NON CLASSE'."""
     debt, equity = F.col(DEBT), F.col(EQUITY)
     healthy, watch, high = R.SOLVENCY_ZONES
     return (
@@ -39,10 +40,12 @@ def solvency_zone() -> Column:
 
 
 def hard_alert_count() -> Column:
+    """How many of the five hard alerts hold, NULL inputs counting as not raised."""
     return count_true(compare(c, op, bound) for c, op, bound in R.HARD_ALERTS)
 
 
 def risk_score(alerts: Column) -> Column:
+    """Simple risk score: 20 points per hard alert, capped at 100."""
     return F.least(F.lit(R.MAX_RISK_SCORE), alerts * R.POINTS_PER_ALERT).cast("bigint")
 
 

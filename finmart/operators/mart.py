@@ -33,6 +33,7 @@ def reporting_period(df: DataFrame, start: str = rules.PERIOD_START, end: str =
 
 
 def non_negative_revenue(df: DataFrame) -> DataFrame:
+    """Filings with revenue of zero or more."""
     return df.where(F.col("chiffre_d_affaires") >= 0)
 
 
@@ -43,6 +44,7 @@ def join_companies(facts: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def mart_columns(df: DataFrame, fact_columns: list[str]) -> DataFrame:
+    """The mart's column order: filing, KPIs, growth, then company labels."""
     return df.select(*fact_columns, *KPI_COLUMNS, *GROWTH_COLUMNS, *COMPANY_ATTRIBUTES)
 
 

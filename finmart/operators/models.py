@@ -100,6 +100,7 @@ def loss_training_rows(mart: DataFrame) -> DataFrame:
 
 
 def fit_loss_model(train: DataFrame):
+    """Fit scaling and logistic regression on labelled rows from `loss_training_rows`."""
     cols = [f"_f_{n}" for n in LOSS_FEATURES]
     pipeline = Pipeline(
         stages=[

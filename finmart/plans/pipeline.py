@@ -52,6 +52,7 @@ def history_table(spark: SparkSession, data_dir: str, overlays: dict[str, str],
 
 
 def landed_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The landed rows of each source, with the landed object each came from."""
     return {
         RATIOS_SOURCE: read_table(spark, data_dir, RATIOS_LANDED),
         REGISTER_SOURCE: read_table(spark, data_dir, REGISTER_LANDED),
@@ -255,6 +256,7 @@ def publish_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overwrite_table(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` as the Parquet table at `path` (replacing it) and read it back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 

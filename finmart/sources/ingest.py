@@ -77,6 +77,7 @@ def conformed_columns(df: DataFrame, source: str) -> list[Column]:
 
 
 def conform_to_source(df: DataFrame, source: str) -> DataFrame:
+    """Select the source's declared columns in order, cast to their declared types."""
     return df.select(*conformed_columns(df, source))
 
 

@@ -45,6 +45,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A source table of the data folder, with known columns cast to their declared types."""
     df = spark.read.parquet(table_path(data_dir, name))
     if name in (RATIOS_RAW, RATIOS_LANDED):
         return conform(df, RATIO_SCHEMA)
