@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
-from . import language, leaks, pages, urls
+from . import language, leaks, packing, pages, urls
 
 #: Rules of the url job: top-level domains, hosts and sections to block or let through.
 URL_RULES = """
@@ -47,3 +47,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of each page, without menus, adverts and other furniture."""
     return pages.extract_text(table(spark, data_dir, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pieces in token sequences, with a checksum of their ids."""
+    pieces = packing.pack_documents(table(spark, data_dir, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
