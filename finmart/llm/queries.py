@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
-from . import language, leaks, packing, pages, urls
+from . import language, leaks, lines, packing, pages, urls
 
 #: Rules of the url job: top-level domains, hosts and sections to block or let through.
 URL_RULES = """
@@ -53,3 +53,9 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pieces in token sequences, with a checksum of their ids."""
     pieces = packing.pack_documents(table(spark, data_dir, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's lines, how many an earlier document has, and a digest of the rest."""
+    kept = lines.drop_repeated_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
