@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
-from . import language, leaks, lines, packing, pages, urls
+from . import language, leaks, lines, packing, pages, similar, urls
 
 #: Rules of the url job: top-level domains, hosts and sections to block or let through.
 URL_RULES = """
@@ -59,3 +59,8 @@ def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's lines, how many an earlier document has, and a digest of the rest."""
     kept = lines.drop_repeated_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of 3-word shingles and its class of documents that are 90 % alike."""
+    return similar.similar_documents(table(spark, data_dir, "documents"), words=3, similarity=0.9)
