@@ -5,12 +5,14 @@ similar sets can differ in, so that similar sets have several equal blocks. Whol
 blocks rather than single shingles are the matrix's tokens: common phrases then
 don't bring unrelated documents together.
 
-1. Equal sets become one set. Of the blocks, those that several sets have are kept.
-2. Sets are compared with the first set of a block they share. Links found make
-   groups of similar documents; most families of near copies are complete here.
-3. A group's union is the set of its members' blocks. A document of another group
-   is bound by the number of its blocks in that union: too few, and no member can be
-   similar. Only groups that qualify are opened and their members compared.
+1. Equal sets become one set. Sets that have too few blocks in common with others
+   to be similar to any are done.
+2. The others form groups around the first set with which they share many blocks;
+   large groups are cut into portions of bounded size. Each portion is compared within
+   itself and with its group's first set, which completes most families of copies.
+3. The matrix has the union of each portion's blocks. It bounds what a member of one
+   portion can share with one of another: too few blocks, and no pair can be similar.
+   Only portions that qualify, and aren't linked already, are opened and compared.
 
 All comparisons count shared shingles exactly. Families of copies are never
 expanded into pairs.
@@ -37,6 +39,8 @@ from .components import connected_components
 SPARE_BLOCKS = 1.25
 #: Sizes of sets that share a number of blocks reach from one power of this to the next.
 SIZE_STEP = 1.5
+#: Shingles of all sets in a portion of a group together, about: what one task holds and compares at once.
+PORTION_SHINGLES = 250_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -141,21 +145,44 @@ def _tokens(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("text").mapInArrow(read, "set bigint, tokens binary")
 
 
-def _links(pairs: DataFrame, tokens: DataFrame, similarity: Fraction) -> DataFrame:
-    """The pairs (a, b) of set ids whose sets are similar."""
-    num, den = similarity.numerator, similarity.denominator
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("ta"), batch.column("tb"), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(den * both >= num * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    named = lambda side: tokens.select(F.col("set").alias(side), F.col("tokens").alias(f"t{side}"))
-    return pairs.select("a", "b").join(named("a"), "a").join(named("b"), "b").mapInArrow(compare, "a bigint, b bigint")
+def spanning_links(ids: np.ndarray, sets: list[np.ndarray], similarity: Fraction) -> list[tuple[int, int]]:
+    """Links between similar `sets` that connect what all links connect, at most one fewer than the sets."""
+    sizes = np.array([len(s) for s in sets])
+    tokens, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    _, column, count = np.unique(tokens, return_inverse=True, return_counts=True)
+    several = count > 1
+    column, owners = (np.cumsum(several) - 1)[column[several[column]]], owners[several[column]]
+    order = np.argsort(column, kind="stable")
+    column, owners = column[order], owners[order]
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(several.sum()), 2048):
+        here = slice(*np.searchsorted(column, (start, start + 2048)))
+        held = np.zeros((len(sets), 2048), np.float32)
+        held[owners[here], column[here] - start] = 1
+        both += held @ held.T
+    alike = similarity.denominator * both.astype(np.int64) >= similarity.numerator * (sizes[:, None] + sizes - both.astype(np.int64))
+    links, left = [], np.ones(len(sets), bool)
+    while left.any():
+        reached = [int(np.argmax(left))]
+        left[reached[0]] = False
+        while reached:
+            i = reached.pop()
+            new = np.flatnonzero(alike[i] & left)
+            left[new] = False
+            links += [(int(ids[i]), int(ids[j])) for j in new]
+            reached += new.tolist()
+    return links
+
+
+def _compare(rooms: DataFrame, tokens: DataFrame, similarity: Fraction) -> DataFrame:
+    """Links (a, b) among the sets of each room (room_a, room_b, set)."""
+
+    def compare(room: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(t.as_buffer(), np.uint64) for t in room.column("tokens")]
+        links = spanning_links(room.column("set").to_numpy(), sets, similarity)
+        return pa.table([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+    return rooms.join(tokens, "set").groupBy("room_a", "room_b").applyInArrow(compare, "a bigint, b bigint")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -169,26 +196,38 @@ def similar_documents(docs: DataFrame, words: int = 5, similarity: float = 0.8)
     sets = _sets(docs, words).checkpoint()
     by_block = Window.partitionBy("block")
     cells = _cells(docs, words, least).withColumn("first", F.min("set").over(by_block)).withColumn("last", F.max("set").over(by_block))
-    shared = cells.where("first < last").groupBy("block", "set", "first").agg(F.min("need").alias("need")).checkpoint()
-
-    busy = shared.groupBy("set").agg(F.count("*").alias("n"), F.min("need").alias("need")).where("n >= need").select("set")
-    wanted = sets.join(busy, "set", "left_semi").groupBy("set").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    tokens = _tokens(docs.join(wanted, "doc_id", "left_semi"), words).dropDuplicates(["set"]).checkpoint()
-
-    stars = shared.where("set > first").groupBy("set", "first").agg(F.count("*").alias("n"), F.min("need").alias("need")).where("n >= need")
-    stars = stars.groupBy("set").agg(F.max_by("first", "n").alias("b")).withColumnRenamed("set", "a")
-    links = _links(stars, tokens, least).checkpoint()
-    found = connected_components(links)
-
-    grouped = shared.join(found.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
-    several = grouped.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("block")
-    open_cells = grouped.join(several, "block").select("block", "set", "need", F.col("component").alias("of")).checkpoint()
-    unions = open_cells.select("block", F.col("of").alias("union")).distinct()
-    qualify = open_cells.join(unions, "block").where("of > union").groupBy("set", "union").agg(F.count("*").alias("n"), F.min("need").alias("need")).where("n >= need").select("set", "union")
-    members = open_cells.select("block", F.col("set").alias("b"), F.col("need").alias("need_b"), F.col("of").alias("union"))
-    pairs = open_cells.join(qualify, "set").join(members, ["block", "union"]).groupBy(F.col("set").alias("a"), "b")
-    pairs = pairs.agg(F.count("*").alias("n"), F.greatest(F.min("need"), F.min("need_b")).alias("need")).where("n >= need")
-    links = links.union(_links(pairs, tokens, least))
+    shared = cells.where("first < last").groupBy("block", "set").agg(F.min("need").alias("need"), F.min("first").alias("first"))
+    # What the cells of a set have in common makes it a candidate; by far the most sets end here.
+    by_set = Window.partitionBy("set")
+    shared = shared.withColumn("n", F.count("*").over(by_set)).withColumn("need", F.min("need").over(by_set)).where("n >= need").drop("n").checkpoint()
+
+    stars = shared.groupBy("set", "first").agg(F.count("*").alias("n"), F.min("need").alias("need")).where("2 * n >= need")
+    leaders = stars.groupBy("set").agg(F.min("first").alias("leader"))
+    busy = shared.select("set").distinct().join(leaders, "set", "left").withColumn("leader", F.coalesce("leader", "set"))
+    sizes = sets.join(busy, "set").groupBy("set", "leader").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")).checkpoint()
+    portions = sizes.groupBy("leader").agg(F.ceil(F.sum("n") / PORTION_SHINGLES).alias("portions"))
+    placed = sizes.join(portions, "leader").select("set", "leader", "n", F.xxhash64("leader", F.pmod(F.xxhash64("set"), "portions")).alias("portion")).checkpoint()
+    tokens = _tokens(docs.join(sizes.select("doc_id"), "doc_id", "left_semi"), words).dropDuplicates(["set"]).checkpoint()
+
+    room = lambda a, b, member: F.struct(F.col(a).alias("room_a"), F.col(b).alias("room_b"), F.col(member).alias("set"))
+    inside = placed.select(F.explode(F.array(room("portion", "portion", "set"), room("portion", "portion", "leader"))).alias("r")).select("r.*").distinct()
+    links = _compare(inside, tokens, least).checkpoint()
+
+    found = connected_components(links).withColumnRenamed("node", "set")
+    placed = placed.join(found, "set", "left").withColumn("component", F.coalesce("component", "set"))
+    unions = shared.join(placed, "set").groupBy("block", "portion").agg(F.min("need").alias("need"))
+    about = placed.groupBy("portion").agg(F.sum("n").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+    a, b = (unions.select("block", F.col("portion").alias(x), F.col("need").alias(f"need_{x}")) for x in "ab")
+    pairs = a.join(b, "block").where("a < b").groupBy("a", "b").agg(F.count("*").alias("n"), F.least(F.min("need_a"), F.min("need_b")).alias("need")).where("n >= need")
+    for x in "ab":
+        pairs = pairs.join(about.select(F.col("portion").alias(x), F.struct("size", F.col("portion").alias("id")).alias(f"about_{x}"), F.col("low").alias(f"low_{x}"), F.col("high").alias(f"high_{x}")), x)
+    pairs = pairs.where("least(low_a, low_b) < greatest(high_a, high_b)")
+    pairs = pairs.select(F.greatest("about_a", "about_b").alias("large"), F.least("about_a", "about_b").alias("small")).checkpoint()
+    # A large portion meets its small ones together, as many at a time as a task can hold.
+    rounds = pairs.groupBy("large").agg(F.ceil(F.sum("small.size") / PORTION_SHINGLES).alias("rounds"))
+    met = pairs.join(rounds, "large").select(F.col("large.id").alias("room_a"), F.pmod(F.xxhash64("small.id"), "rounds").alias("room_b"), F.array("large.id", "small.id").alias("both"))
+    across = met.select("room_a", "room_b", F.explode("both").alias("portion")).distinct().join(placed.select("portion", "set"), "portion").drop("portion")
+    links = links.union(_compare(across, tokens, least))
 
     found = connected_components(links).withColumnRenamed("node", "set")
     joined = sets.join(found, "set", "left").withColumn("component", F.coalesce("component", "set")).checkpoint()
