@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Nulls and links from a node to itself are ignored.
     """
     a, b = (F.col(f"`{c}`") for c in links.columns[:2])
-    now = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).where(a.isNotNull() & b.isNotNull() & (a != b)).distinct().checkpoint()
+    now = links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).distinct().checkpoint()
     before = None
     while True:
         state = now.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
-from . import language, leaks, lines, packing, pages, similar, urls
+from . import language, leaks, lines, packing, pages, similar, urls, vectors
 
 #: Rules of the url job: top-level domains, hosts and sections to block or let through.
 URL_RULES = """
@@ -64,3 +64,8 @@ def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of 3-word shingles and its class of documents that are 90 % alike."""
     return similar.similar_documents(table(spark, data_dir, "documents"), words=3, similarity=0.9)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near-duplicates and the component they form."""
+    return vectors.near_duplicates(table(spark, data_dir, "embeddings"))
