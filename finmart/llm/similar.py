@@ -7,7 +7,7 @@ don't bring unrelated documents together.
 
 1. Equal sets become one set. Sets that have too few blocks in common with others
    to be similar to any are done.
-2. The others form groups around the first set with which they share many blocks;
+2. The others form groups around the first set of the blocks that they share most;
    large groups are cut into portions of bounded size. Each portion is compared within
    itself and with its group's first set, which completes most families of copies.
 3. The matrix has the union of each portion's blocks. It bounds what a member of one
@@ -201,10 +201,9 @@ def similar_documents(docs: DataFrame, words: int = 5, similarity: float = 0.8)
     by_set = Window.partitionBy("set")
     shared = shared.withColumn("n", F.count("*").over(by_set)).withColumn("need", F.min("need").over(by_set)).where("n >= need").drop("n").checkpoint()
 
-    stars = shared.groupBy("set", "first").agg(F.count("*").alias("n"), F.min("need").alias("need")).where("2 * n >= need")
-    leaders = stars.groupBy("set").agg(F.min("first").alias("leader"))
-    busy = shared.select("set").distinct().join(leaders, "set", "left").withColumn("leader", F.coalesce("leader", "set"))
-    sizes = sets.join(busy, "set").groupBy("set", "leader").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")).checkpoint()
+    stars = shared.groupBy("set", "first").agg(F.count("*").alias("n"))
+    leaders = stars.groupBy("set").agg(F.max_by("first", F.struct("n", F.bitwise_not("first"))).alias("leader"))
+    sizes = sets.join(leaders, "set").groupBy("set", "leader").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")).checkpoint()
     portions = sizes.groupBy("leader").agg(F.ceil(F.sum("n") / PORTION_SHINGLES).alias("portions"))
     placed = sizes.join(portions, "leader").select("set", "leader", "n", F.xxhash64("leader", F.pmod(F.xxhash64("set"), "portions")).alias("portion")).checkpoint()
     tokens = _tokens(docs.join(sizes.select("doc_id"), "doc_id", "left_semi"), words).dropDuplicates(["set"]).checkpoint()
