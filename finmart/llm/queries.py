@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
-from . import language, leaks, lines, packing, pages, similar, urls, vectors
+from . import language, leaks, lines, packing, pages, passages, similar, urls, vectors
 
 #: Rules of the url job: top-level domains, hosts and sections to block or let through.
 URL_RULES = """
@@ -69,3 +69,9 @@ def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's number of near-duplicates and the component they form."""
     return vectors.near_duplicates(table(spark, data_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of the rest."""
+    kept = passages.drop_repeated_passages(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
