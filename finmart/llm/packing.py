@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import base64
 import os
+from bisect import bisect_left
 from collections import deque
 from collections.abc import Callable, Iterator
 
@@ -63,6 +64,7 @@ def choose_cuts(places: np.ndarray, penalties: np.ndarray, size: int) -> list[in
     """Cuts among ascending `places` that minimise padding plus penalties, the last place always included.
 
     The stretch starts at 0; neighbouring places must lie within `size` of each other.
+    What lies before the last place isn't padded: more tokens follow, or it is split.
     """
     costs, before = [0], [0]
     at = [0, *places.tolist()]
@@ -79,7 +81,7 @@ def choose_cuts(places: np.ndarray, penalties: np.ndarray, size: int) -> list[in
         while queue and keys[queue[-1]] >= key:
             queue.pop()
         queue.append(j)
-    cuts, j = [], len(at) - 1
+    cuts, j = [at[-1]], min(range(bisect_left(at, at[-1] - size), len(at) - 1), key=costs.__getitem__)
     while j:
         cuts.append(at[j])
         j = before[j]
