@@ -157,13 +157,14 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     a document with a smaller doc_id or further up in the same one.
     """
     key = ["doc", "version"]
-    texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.xxhash64("text").alias("version"), F.col("text").cast("string").alias("text"))
-    by_document = texts.repartition(*key)  # written once, read by both joins
-    found = texts.select(*key, "text").mapInArrow(_find_anchors, "gram bigint, doc bigint, version bigint, start int")
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.hash("text").cast("long").alias("version"), F.col("text").cast("string").alias("text"))
+    by_document = texts.repartition(*key)  # both joins need the same columns, so it is written once
+    found = texts.mapInArrow(_find_anchors, "gram bigint, doc bigint, version bigint, start int")
     found = found.selectExpr("*", "count(*) OVER (PARTITION BY gram) AS n").where("n > 1").groupBy(*key).agg(F.collect_set("start").alias("starts"))
     stretches = by_document.join(found, key).select(*key, "text", "starts").mapInArrow(_cut_stretches, "gram bigint, doc bigint, version bigint, start int, stretch binary")
     ordered = stretches.repartition("gram").sortWithinPartitions("gram", *key, "start")
     repeats = ordered.mapInArrow(_find_repeats, "doc bigint, version bigint, `from` bigint, `to` bigint")
     ranges = repeats.groupBy(*key).agg(F.collect_set(F.struct("from", "to")).alias("ranges"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return by_document.join(ranges, key, "left").select("doc_id", "text", "ranges").mapInArrow(_cut_out, f"doc_id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    doc_id = F.nullif("doc", F.lit(NO_ID)).cast(id_type).alias("doc_id")
+    return by_document.join(ranges, key, "left").select(doc_id, "text", "ranges").mapInArrow(_cut_out, f"doc_id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
