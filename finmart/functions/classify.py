@@ -21,8 +21,8 @@ def as_col(c: str | Column) -> Column:
 
 
 def compare(c: str | Column, op: str, bound) -> Column:
-    """`c op bound`; NULL when `c` is NULL."""
-    return _OPS[op](as_col(c), F.lit(bound))
+    """`c op bound`; NULL when `c` is NULL, false when it is NaN, which Spark would rank above every number."""
+    return _OPS[op](as_col(c), F.lit(bound)) & ~F.isnan(as_col(c))
 
 
 def classify(

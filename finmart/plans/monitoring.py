@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from ..functions.classify import null_safe_differs
 from ..operators import history, landing, quality, versions
 from ..operators.cleaning import clean_companies, clean_ratios, complete_companies, latest_per_key
 from ..schemas import COMPANY_ATTRIBUTES, FILING_KEY, RATIO_AMOUNTS, RATIO_MEASURES, SIREN
+from ..sources.ingest import NoBatchError
 from ..sources.tables import RATIOS_RAW, REGISTER_RAW, landing_files, ratios_raw, register_raw
 from . import context
 
@@ -103,12 +105,12 @@ COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.Stru
 
 
 def count_or_zero(spark: SparkSession, name: str, load) -> DataFrame:
-    """One row: the table's row count, or 0 when it cannot be read."""
+    """One row: the table's row count, or 0 when it is missing or its files cannot be read."""
     try:
-        df = load()
-        return df.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-    except AnalysisException:
-        return spark.createDataFrame([(name, 0)], COUNT_SCHEMA)
+        rows = load().count()
+    except (PySparkException, Py4JJavaError):
+        rows = 0
+    return spark.createDataFrame([(name, rows)], COUNT_SCHEMA)
 
 
 def table_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,14 +200,22 @@ def list_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.list_batches(landing.landed_files(landing_files(spark, data_dir)))
 
 
+def required(batches: DataFrame, otherwise: str) -> DataFrame:
+    """`batches`, or `NoBatchError` when there are none."""
+    if batches.isEmpty():
+        raise NoBatchError(otherwise)
+    return batches
+
+
 def latest_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest landed batch id."""
-    return landing.latest_batch(landing.landed_files(landing_files(spark, data_dir)))
+    """The newest landed batch id; fails when nothing has landed."""
+    return required(landing.latest_batch(landing.landed_files(landing_files(spark, data_dir))), "no landed batch")
 
 
 def latest_batch_on_date_job(spark: SparkSession, data_dir: str, day: str = "2025-12-01") -> DataFrame:
-    """The newest landed batch of 2025-12-01 inside its month folder, with no fallback to other days."""
-    return landing.latest_batch_on(landing.landed_files(landing_files(spark, data_dir)), day)
+    """The newest landed batch of 2025-12-01 inside its month folder; fails when that day has none."""
+    files = landing.landed_files(landing_files(spark, data_dir))
+    return required(landing.latest_batch_on(files, day), f"no landed batch on {day}")
 
 
 def batch_files_job(spark: SparkSession, data_dir: str) -> DataFrame:

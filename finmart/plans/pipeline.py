@@ -16,8 +16,7 @@ from ..functions.timeutil import parse_utc
 from ..operators import history, landing, quality, versions
 from ..operators.cleaning import clean_companies, clean_ratios, storage_free
 from ..operators.mart import kpi_mart
-from ..rules import EXPORT_KEEP_LIST, EXPORT_RENAMES
-from ..schemas import BATCH_ID, CLOSING_DATE, FILING_KEY, RATIO_COLUMNS, RATIO_SCHEMA, SIREN, STAMP_TS
+from ..schemas import BATCH_ID, CLOSING_DATE, FILING_KEY, MART_COLUMNS, RATIO_COLUMNS, RATIO_SCHEMA, SIREN, STAMP_TS
 from ..sources.tables import SOURCE_SCHEMAS
 from ..session import new_work_dir, shared_dir
 from ..sources import ingest
@@ -79,9 +78,12 @@ def earliest_landed_day(spark: SparkSession, data_dir: str) -> str | None:
     return row["d"]
 
 
-def load_batch_on_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the newest batch of the earliest day named by a landed ratio file."""
-    return load_into_history(spark, data_dir, day=earliest_landed_day(spark, data_dir))
+def load_batch_on_date_job(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    """Load the newest batch of a day: the given one, else the earliest day named by a landed ratio file."""
+    day = day or earliest_landed_day(spark, data_dir)
+    if day is None:
+        raise ingest.NoBatchError("no landed ratio file names a day")
+    return load_into_history(spark, data_dir, day=day)
 
 
 def nth_newest_batch(spark: SparkSession, data_dir: str, n: int) -> str | None:
@@ -97,9 +99,12 @@ def nth_newest_batch(spark: SparkSession, data_dir: str, n: int) -> str | None:
     return rows[n - 1]["batch_id"] if len(rows) >= n else None
 
 
-def load_named_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the third-newest landed batch by its explicit id."""
-    return load_into_history(spark, data_dir, batch_id=nth_newest_batch(spark, data_dir, 3))
+def load_named_batch_job(spark: SparkSession, data_dir: str, batch_id: str | None = None) -> DataFrame:
+    """Load a landed batch by its explicit id: the given one, else the third-newest."""
+    batch_id = batch_id or nth_newest_batch(spark, data_dir, 3)
+    if batch_id is None:
+        raise ingest.NoBatchError("fewer than three batches have landed")
+    return load_into_history(spark, data_dir, batch_id=batch_id)
 
 
 def stamp_groups(spark: SparkSession, data_dir: str, overlays: dict[str, str]) -> DataFrame:
@@ -283,7 +288,8 @@ def materialize_mart(mart: DataFrame, path: str, spread: int = 8) -> DataFrame:
     """
     year = F.year(CLOSING_DATE).cast("int")
     out = ingest.spread_for_partitioned_write(mart.withColumn("closing_year", year), "closing_year", SIREN, spread)
-    out.write.mode("overwrite").partitionBy("closing_year").parquet(path)
+    # Static: years that the new mart lacks must not survive from the old one.
+    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("closing_year").parquet(path)
     stored = mart.sparkSession.read.parquet(path)
     return stored.groupBy(F.col("closing_year").cast("int").alias("closing_year")).agg(F.count("*").alias("row_count"))
 
@@ -294,20 +300,14 @@ def materialize_kpi_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize_mart(context.current_mart(spark, data_dir), f"{work}/kpi_mart_current")
 
 
-def keep_columns(df: DataFrame, names: list[str], renames: dict[str, str] | None = None) -> DataFrame:
-    """Keep-list projection: repeats removed, known misspellings corrected, absent names skipped."""
-    renames = renames or {}
-    seen: list[str] = []
-    for n in names:
-        n = renames.get(n, n)
-        if n in df.columns and n not in seen:
-            seen.append(n)
-    return df.select(*seen)
+def keep_columns(df: DataFrame, names: list[str]) -> DataFrame:
+    """Keep-list projection: repeats removed, absent names skipped."""
+    return df.select(*[n for n in dict.fromkeys(names) if n in df.columns])
 
 
-def keep_columns_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current KPI mart restricted to the configured export keep-list."""
-    return keep_columns(context.current_mart(spark, data_dir), EXPORT_KEEP_LIST, EXPORT_RENAMES)
+def keep_columns_export_job(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
+    """The current KPI mart restricted to a keep-list of columns, by default all that the mart declares."""
+    return keep_columns(context.current_mart(spark, data_dir), names or MART_COLUMNS)
 
 
 # --- quarantines --------------------------------------------------------------------------------

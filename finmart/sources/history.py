@@ -39,7 +39,7 @@ def layered_history(spark: SparkSession, base: DataFrame, overlay_path: str, sou
     base = with_batch(base, source)
     if not _exists(spark, overlay_path):
         return base
-    overlay = spark.read.parquet(overlay_path)
+    overlay = spark.read.schema(base.schema).parquet(overlay_path)  # declared, as an overlay may hold no row
     loaded = overlay.select(BATCH_ID).distinct()
     kept = base.join(F.broadcast(loaded), BATCH_ID, "left_anti")
     return kept.unionByName(overlay.select(*base.columns))

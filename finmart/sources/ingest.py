@@ -240,8 +240,8 @@ def land_sources(
     root: str = "raw_data",
     only: str | None = None,
 ) -> DataFrame:
-    """Land every active configured source, or only the named one, under one run time."""
-    chosen = {s.name: s for s in specs if (s.name == only if only is not None else s.active)}
+    """Land every active configured source, or only the named one if it is active, under one run time."""
+    chosen = {s.name: s for s in specs if s.active and only in (None, s.name)}
     frames = {}
     failed = []
     for name, spec in chosen.items():
