@@ -1,8 +1,10 @@
 """Jobs that write: landing exports, batch loads, repairs, views, stored tables and merges.
 
-Every job works in a fresh folder under the session's shared folder
-(`spark.checkpoint.dir`), reads the given tables, and returns a report or the
-stored result read back.
+Every job reads the given tables and returns a report or the stored result read
+back. What it stores goes to the folder `store`, where later runs find it: loads
+add to the histories kept there, and stored tables are built from them. Without
+`store`, a job works in a fresh folder under the session's shared folder
+(`spark.checkpoint.dir`).
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from ..session import new_work_dir, shared_dir
 from ..sources import ingest
 from ..sources.history import layered_history
 from ..sources.landing import read_landed_files, scan_folder
+from ..sources.snapshots import add_snapshot, newest_snapshot
 from ..sources.tables import (
     RATIOS_LANDED,
     RATIOS_SOURCE,
@@ -50,6 +53,14 @@ def history_table(spark: SparkSession, data_dir: str, overlays: dict[str, str],
     return layered_history(spark, base, overlays[source], source)
 
 
+def histories(spark: SparkSession, data_dir: str, store: str | None) -> tuple[DataFrame, DataFrame]:
+    """The ratio and register histories, with what was loaded into the store, if there is one."""
+    if store is None:
+        return ratios_raw(spark, data_dir), register_raw(spark, data_dir)
+    overlays = overlay_paths(store)
+    return tuple(storage_free(history_table(spark, data_dir, overlays, s)) for s in (RATIOS_SOURCE, REGISTER_SOURCE))
+
+
 def landed_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The landed rows of each source, with the landed object each came from."""
     return {
@@ -59,16 +70,16 @@ def landed_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def load_into_history(
-    spark: SparkSession, data_dir: str, batch_id: str | None = None, day: str | None = None
+    spark: SparkSession, data_dir: str, store: str | None, batch_id: str | None = None, day: str | None = None
 ) -> DataFrame:
     """Load a landed batch of the data folder over its histories; the report per file."""
-    overlays = overlay_paths(new_work_dir(spark, "load"))
+    overlays = overlay_paths(store or new_work_dir(spark, "load"))
     return ingest.load_batch(landing_files(spark, data_dir), landed_sources(spark, data_dir), overlays, batch_id, day)
 
 
-def load_latest_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_latest_batch_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load the newest landed batch into the histories; one report row per file."""
-    return load_into_history(spark, data_dir)
+    return load_into_history(spark, data_dir, store)
 
 
 def earliest_landed_day(spark: SparkSession, data_dir: str) -> str | None:
@@ -78,12 +89,12 @@ def earliest_landed_day(spark: SparkSession, data_dir: str) -> str | None:
     return row["d"]
 
 
-def load_batch_on_date_job(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+def load_batch_on_date_job(spark: SparkSession, data_dir: str, day: str | None = None, store: str | None = None) -> DataFrame:
     """Load the newest batch of a day: the given one, else the earliest day named by a landed ratio file."""
     day = day or earliest_landed_day(spark, data_dir)
     if day is None:
         raise ingest.NoBatchError("no landed ratio file names a day")
-    return load_into_history(spark, data_dir, day=day)
+    return load_into_history(spark, data_dir, store, day=day)
 
 
 def nth_newest_batch(spark: SparkSession, data_dir: str, n: int) -> str | None:
@@ -99,12 +110,14 @@ def nth_newest_batch(spark: SparkSession, data_dir: str, n: int) -> str | None:
     return rows[n - 1]["batch_id"] if len(rows) >= n else None
 
 
-def load_named_batch_job(spark: SparkSession, data_dir: str, batch_id: str | None = None) -> DataFrame:
+def load_named_batch_job(
+    spark: SparkSession, data_dir: str, batch_id: str | None = None, store: str | None = None
+) -> DataFrame:
     """Load a landed batch by its explicit id: the given one, else the third-newest."""
     batch_id = batch_id or nth_newest_batch(spark, data_dir, 3)
     if batch_id is None:
         raise ingest.NoBatchError("fewer than three batches have landed")
-    return load_into_history(spark, data_dir, batch_id=batch_id)
+    return load_into_history(spark, data_dir, store, batch_id=batch_id)
 
 
 def stamp_groups(spark: SparkSession, data_dir: str, overlays: dict[str, str]) -> DataFrame:
@@ -131,22 +144,23 @@ def rerun_load_after_stop_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stamp_unstamped_history(spark: SparkSession, base: DataFrame, overlay_path: str, stamp_time: str, source: str) -> DataFrame:
     """Stamp rows loaded without a batch stamp (`stamp_time` is UTC), rewriting only the batches that hold them.
 
-    Only those batches' rows are read and written (into the overlay); the
-    rewritten rows are checkpointed first, so the overwrite never reads the
-    files it replaces. Running it again changes nothing.
+    Those batches are few, one per extraction run at most. Their rows are
+    checkpointed once and stored batch by batch. Running it again changes nothing.
     """
     shared_dir(spark)
     table = layered_history(spark, base, overlay_path, source)
-    touched = table.where(F.col(STAMP_TS).isNull()).select(BATCH_ID).distinct()
-    rows = table.join(touched, BATCH_ID, "left_semi")
-    stamped = ingest.stamp_batch(rows, parse_utc(F.lit(stamp_time), "yyyy-MM-dd HH:mm:ss", lenient=False)).checkpoint()
-    ingest.write_batch_partitions(stamped, overlay_path)
+    touched = [r[BATCH_ID] for r in table.where(F.col(STAMP_TS).isNull()).select(BATCH_ID).distinct().collect()]
+    if touched:
+        stamp = parse_utc(F.lit(stamp_time), "yyyy-MM-dd HH:mm:ss", lenient=False)
+        stamped = ingest.stamp_batch(table.where(F.col(BATCH_ID).isin(touched)), stamp).checkpoint()
+        for batch_id in touched:
+            ingest.store_batch(stamped.where(F.col(BATCH_ID) == batch_id), overlay_path, batch_id)
     return layered_history(spark, base, overlay_path, source)
 
 
-def stamp_unstamped_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stamp_unstamped_history_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The ratio history after stamping its unstamped rows with 2025-12-01 14:30:15."""
-    overlay = overlay_paths(new_work_dir(spark, "stamp"))[RATIOS_SOURCE]
+    overlay = overlay_paths(store or new_work_dir(spark, "stamp"))[RATIOS_SOURCE]
     table = stamp_unstamped_history(spark, ratios_raw(spark, data_dir), overlay, "2025-12-01 14:30:15", RATIOS_SOURCE)
     return table.select(*RATIO_COLUMNS)
 
@@ -173,7 +187,7 @@ def load_from_landing(
     for r in files.collect():
         by_source.setdefault(r["source"], []).append(r["path"])
     landed = {
-        src: read_landed_files(spark, landing_base, paths, SOURCE_SCHEMAS[src])
+        src: read_landed_files(spark, landing_base, paths)
         for src, paths in by_source.items()
         if src in SOURCE_SCHEMAS
     }
@@ -260,44 +274,34 @@ def publish_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_views(spark, ratios_raw(spark, data_dir), register_raw(spark, data_dir))
 
 
-def overwrite_table(df: DataFrame, path: str) -> DataFrame:
-    """Write `df` as the Parquet table at `path` (replacing it) and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def materialize_clean_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def materialize_clean_tables_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store the current clean ratios and clean companies; report rows stored per table."""
-    work = new_work_dir(spark, "clean")
-    stored = {
-        "ratios_inpi_clean": overwrite_table(context.current_clean_ratios(spark, data_dir), f"{work}/ratios_inpi_clean"),
-        "stock_entreprises_clean": overwrite_table(
-            context.current_clean_companies(spark, data_dir), f"{work}/stock_entreprises_clean"
-        ),
-    }
-    parts = [df.agg(F.count("*").alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n, df in stored.items()]
+    work = store or new_work_dir(spark, "clean")
+    ratios, register = histories(spark, data_dir, store)
+    version = versions.resolve_version(ratios)
+    tables = {"ratios_inpi_clean": clean_ratios(ratios, version), "stock_entreprises_clean": clean_companies(register, version)}
+    parts = [
+        add_snapshot(df, f"{work}/{name}").agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, df in tables.items()
+    ]
     return parts[0].unionByName(parts[1])
 
 
-def materialize_mart(mart: DataFrame, path: str, spread: int = 8) -> DataFrame:
-    """Store the mart partitioned by closing year; report rows stored per year.
+def materialize_mart(mart: DataFrame, path: str) -> DataFrame:
+    """Store the mart partitioned by closing year, in place of the one before; report rows stored per year.
 
-    Rows are shuffled on (year, hash bucket of the company) before the write,
-    so each year is written by a few tasks: no year lands whole in one task,
-    and no task writes into every year folder.
+    Rows are rebalanced by year before the write: each year gets as many
+    tasks as its size asks for, and no task writes into every year folder.
     """
-    year = F.year(CLOSING_DATE).cast("int")
-    out = ingest.spread_for_partitioned_write(mart.withColumn("closing_year", year), "closing_year", SIREN, spread)
-    # Static: years that the new mart lacks must not survive from the old one.
-    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("closing_year").parquet(path)
-    stored = mart.sparkSession.read.parquet(path)
-    return stored.groupBy(F.col("closing_year").cast("int").alias("closing_year")).agg(F.count("*").alias("row_count"))
+    out = mart.withColumn("closing_year", F.year(CLOSING_DATE).cast("int")).hint("rebalance", "closing_year")
+    return add_snapshot(out, path, "closing_year").groupBy("closing_year").agg(F.count("*").alias("row_count"))
 
 
-def materialize_kpi_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def materialize_kpi_mart_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store the current mart partitioned by closing year; rows stored per year."""
-    work = new_work_dir(spark, "mart")
-    return materialize_mart(context.current_mart(spark, data_dir), f"{work}/kpi_mart_current")
+    work = store or new_work_dir(spark, "mart")
+    ratios, register = histories(spark, data_dir, store)
+    return materialize_mart(kpi_mart(ratios, register, versions.resolve_version(ratios)), f"{work}/kpi_mart_current")
 
 
 def keep_columns(df: DataFrame, names: list[str]) -> DataFrame:
@@ -316,50 +320,43 @@ def keep_columns_export_job(spark: SparkSession, data_dir: str, names: list[str]
 def incomplete_ratio_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ratio rows cleaning drops to a quarantine table and return it."""
     path = f"{new_work_dir(spark, 'quarantine')}/ratios_inpi_quarantine"
-    return overwrite_table(quality.incomplete_ratio_rows(ratios_raw(spark, data_dir)), path)
+    return add_snapshot(quality.incomplete_ratio_rows(ratios_raw(spark, data_dir)), path)
 
 
 def incomplete_company_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the register rows cleaning drops to a quarantine table and return it."""
     path = f"{new_work_dir(spark, 'quarantine')}/stock_entreprises_quarantine"
-    return overwrite_table(quality.incomplete_company_rows(register_raw(spark, data_dir)), path)
+    return add_snapshot(quality.incomplete_company_rows(register_raw(spark, data_dir)), path)
 
 
 # --- merges --------------------------------------------------------------------------------------
 
 
-def merge_versions(
-    spark: SparkSession, history_df: DataFrame, clean, keys: list[str], store_path: str
-) -> DataFrame:
-    """Merge each version's clean records into a stored table, oldest first, unstamped rows first.
+def merge_versions(history_df: DataFrame, clean, keys: list[str], store_path: str) -> DataFrame:
+    """Merge the clean records of all versions that the stored table lacks into it, in one pass; the new table.
 
-    Each merge writes a new snapshot folder under `store_path` and the next
-    merge reads it, so lineage stays one merge deep, a merge never overwrites
-    what it reads, and a failed merge leaves the previous snapshot intact.
-    Returns the newest snapshot.
+    The newest stored version is merged again, as more of its rows may have
+    come since, and so are unstamped rows, which never win over stamped ones.
     """
-    ordered = versions.all_versions(history_df)
-    stored = None
-    for i, v in enumerate([None] + ordered):
-        incoming = clean(history.stamped_at(history_df, v))
-        snapshot = f"{store_path}/snapshot-{i:05d}"
-        history.merge_latest(stored, incoming, keys).write.mode("errorifexists").parquet(snapshot)
-        stored = spark.read.parquet(snapshot)
-    return stored
-
-
-def upsert_current_companies_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each register version's clean records into a current-companies table, oldest first."""
-    path = f"{new_work_dir(spark, 'upsert')}/current_companies"
-    return merge_versions(spark, register_raw(spark, data_dir), lambda df: clean_companies(df, None), [SIREN], path)
-
-
-def upsert_current_filings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each ratio version's complete filings into a current-filings table, oldest first."""
-    path = f"{new_work_dir(spark, 'upsert')}/current_filings"
-    return merge_versions(
-        spark, storage_free(ratios_raw(spark, data_dir)), lambda df: clean_ratios(df, None), FILING_KEY, path
-    )
+    spark = history_df.sparkSession
+    path = newest_snapshot(spark, store_path)
+    stored = spark.read.parquet(path) if path else None
+    last = stored.agg(F.max(F.unix_micros(STAMP_TS))).first()[0] if path else None
+    if last is not None:
+        history_df = history_df.where(F.col(STAMP_TS).isNull() | (F.col(STAMP_TS) >= F.timestamp_micros(F.lit(last))))
+    return add_snapshot(history.merge_latest(stored, clean(history_df, None), keys), store_path)
+
+
+def upsert_current_companies_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Merge the clean records of new register versions into a current-companies table."""
+    path = f"{store or new_work_dir(spark, 'upsert')}/current_companies"
+    return merge_versions(histories(spark, data_dir, store)[1], clean_companies, [SIREN], path)
+
+
+def upsert_current_filings_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Merge the complete filings of new ratio versions into a current-filings table."""
+    path = f"{store or new_work_dir(spark, 'upsert')}/current_filings"
+    return merge_versions(storage_free(histories(spark, data_dir, store)[0]), clean_ratios, FILING_KEY, path)
 
 
 def company_history_scd2_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,4 +368,3 @@ def convert_landing_to_parquet(spark: SparkSession, csv_path: str) -> DataFrame:
     """Land a ratio CSV export as typed Parquet with the declared ratio schema."""
     out = f"{new_work_dir(spark, 'convert')}/ratios_inpi.parquet"
     return ingest.convert_to_parquet(spark, csv_path, RATIO_SCHEMA, out)
-

@@ -1,11 +1,11 @@
-"""A history table as a read-only base plus a batch-partitioned overlay of loaded batches.
-
-The base is an existing history, stored in any layout. Loads write only to
-the overlay, one `batch_id` partition per batch, replacing that partition on
-a reload. Reading the table takes the overlay's batches from the overlay and
-every other batch from the base (a base row belongs to the batch of its stamp,
-unstamped rows to `unstamped`). A load therefore costs the size of its batch,
-never a rewrite of the history, and a reloaded batch still appears once.
+"""A history table as a read-only base plus the batches loaded over it.
+
+The base is an existing history, stored in any layout. Each load of a batch
+adds a snapshot to that batch's folder (`batch_id=B/snapshot-N`). Reading the
+table takes every loaded batch from its newest snapshot and every other batch
+from the base (a base row belongs to the batch of its stamp, unstamped rows to
+`unstamped`). A load therefore costs the size of its batch, never a rewrite of
+the history; a reloaded batch appears once, and not at all if its reload was empty.
 """
 
 from __future__ import annotations
@@ -14,32 +14,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import BATCH_ID, STAMP_TS
-from .ingest import batch_id_of_stamp, conformed_columns
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+from .ingest import SOURCE_FILE, batch_folder, batch_id_of_stamp, conform_to_source
+from .snapshots import names_in, newest_snapshot
 
 
 def with_batch(base: DataFrame, source: str) -> DataFrame:
-    """Declared columns plus `batch_id`: the stored one, else the batch of the stamp."""
+    """The history's columns plus `batch_id`: the stored one, else the batch of the stamp."""
     batch = F.col(BATCH_ID) if BATCH_ID in base.columns else batch_id_of_stamp(F.col(STAMP_TS), base.sparkSession)
-    return base.select(*conformed_columns(base, source), batch.alias(BATCH_ID))
+    return conform_to_source(base.withColumn(BATCH_ID, batch), source)
 
 
-def layered_history(spark: SparkSession, base: DataFrame, overlay_path: str, source: str) -> DataFrame:
-    """The history as base rows of batches the overlay does not hold, plus the overlay's rows.
+def loaded_batches(spark: SparkSession, overlay_path: str) -> dict[str, str]:
+    """The newest snapshot of each loaded batch: one entry per extraction run."""
+    prefix = batch_folder("", "").lstrip("/")
+    ids = [n.removeprefix(prefix) for n in names_in(spark, overlay_path) if n.startswith(prefix)]
+    newest = {b: newest_snapshot(spark, batch_folder(overlay_path, b)) for b in ids}
+    return {b: path for b, path in newest.items() if path}
 
-    The overlay's batch ids are one per loaded batch, a set bounded by the
-    number of extraction runs, so they are broadcast to filter the base.
-    """
+
+def layered_history(spark: SparkSession, base: DataFrame, overlay_path: str, source: str) -> DataFrame:
+    """The history as base rows of batches that were not loaded, plus the loaded batches."""
     base = with_batch(base, source)
-    if not _exists(spark, overlay_path):
+    loaded = loaded_batches(spark, overlay_path)
+    if not loaded:
         return base
-    overlay = spark.read.schema(base.schema).parquet(overlay_path)  # declared, as an overlay may hold no row
-    loaded = overlay.select(BATCH_ID).distinct()
-    kept = base.join(F.broadcast(loaded), BATCH_ID, "left_anti")
-    return kept.unionByName(overlay.select(*base.columns))
+    overlay = spark.read.option("basePath", overlay_path).option("mergeSchema", True).parquet(*loaded.values())
+    kept = base.where(F.coalesce(~F.col(BATCH_ID).isin(*loaded), F.lit(True)))
+    return kept.unionByName(conform_to_source(overlay.drop(SOURCE_FILE), source), allowMissingColumns=True)

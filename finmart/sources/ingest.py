@@ -1,8 +1,8 @@
 """Landing source exports and loading landed batches into the history tables.
 
 History layout: one Parquet dataset per source, partitioned by `batch_id`
-(`yyyy-MM-dd_HH-mm-ss` of the extraction run). Loading a batch overwrites
-only that batch's partition (dynamic partition overwrite), so a repeated or
+(`yyyy-MM-dd_HH-mm-ss` of the extraction run). Loading a batch adds a snapshot
+to that batch's partition, and only its newest snapshot counts, so a repeated or
 restarted load leaves exactly one copy of the batch, and other batches are
 never rewritten.
 """
@@ -20,6 +20,7 @@ from ..functions.landing import landing_file_name
 from ..functions.timeutil import parse_utc, utc_date, utc_format
 from ..operators import landing
 from ..schemas import BATCH_ID, STAMP_DATE, STAMP_TS
+from .snapshots import add_snapshot
 from .tables import SOURCE_SCHEMAS
 
 UNSTAMPED_BATCH = "unstamped"
@@ -66,46 +67,28 @@ def batch_id_of_stamp(ts: Column, spark: SparkSession) -> Column:
 # --- history tables ------------------------------------------------------------------------
 
 
-
-def conformed_columns(df: DataFrame, source: str) -> list[Column]:
-    """The source's declared columns in table order, cast to their types; absent ones NULL."""
-    have = set(df.columns)
-    return [
-        (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in SOURCE_SCHEMAS[source].fields
-    ]
-
-
 def conform_to_source(df: DataFrame, source: str) -> DataFrame:
-    """Select the source's declared columns in order, cast to their declared types."""
-    return df.select(*conformed_columns(df, source))
-
+    """The source's declared columns in table order, cast to their types, absent ones NULL; then all others, as text.
 
-def write_batch_partitions(df: DataFrame, history_path: str, append: bool = False) -> None:
-    """Replace the `batch_id` partitions present in `df`; other partitions stay.
-
-    With `append`, rows are added to the partitions instead, so loading a
-    batch twice keeps both copies.
+    As text, because nothing declares their type and it may differ from batch to batch.
     """
-    if append:
-        df.write.mode("append").partitionBy(BATCH_ID).parquet(history_path)
-        return
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_ID)
-        .parquet(history_path)
+    fields = SOURCE_SCHEMAS[source].fields
+    have = {c.lower() for c in df.columns}
+    declared = {f.name.lower() for f in fields}
+    return df.select(
+        *[(F.col(f.name) if f.name.lower() in have else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields],
+        *[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns if c.lower() not in declared],
     )
 
 
-def spread_for_partitioned_write(df: DataFrame, partition_col: str, key: str, spread: int = 8) -> DataFrame:
-    """Shuffle on (partition value, hash bucket of `key`) before a partitioned write.
+def batch_folder(history_path: str, batch_id: str) -> str:
+    """Where a batch's snapshots are."""
+    return f"{history_path}/{BATCH_ID}={batch_id}"
 
-    Each output partition is written by up to `spread` tasks, so no partition
-    value lands whole in one task and no task writes into every partition
-    folder; adaptive execution merges the shuffle's small partitions.
-    """
-    return df.repartition(F.col(partition_col), F.pmod(F.xxhash64(F.col(key)), F.lit(spread)))
+
+def store_batch(df: DataFrame, history_path: str, batch_id: str) -> DataFrame:
+    """Make `df` the batch's rows, in place of those stored before; the stored rows."""
+    return add_snapshot(df.drop(BATCH_ID), batch_folder(history_path, batch_id))
 
 
 def init_history(df: DataFrame, source: str, history_path: str) -> None:
@@ -114,8 +97,7 @@ def init_history(df: DataFrame, source: str, history_path: str) -> None:
     Rows are assigned to the batch of their stamp; unstamped rows to `unstamped`.
     """
     out = conform_to_source(df, source).withColumn(BATCH_ID, batch_id_of_stamp(F.col(STAMP_TS), df.sparkSession))
-    write_batch_partitions(spread_for_partitioned_write(out, BATCH_ID, "siren"), history_path)
-
+    out.hint("rebalance", BATCH_ID).write.partitionBy(BATCH_ID).parquet(history_path)
 
 
 # --- batch loads -----------------------------------------------------------------------------
@@ -152,17 +134,15 @@ def load_batch(
     batch_id: str | None = None,
     day: str | None = None,
     only_sources: list[str] | None = None,
-    append: bool = False,
 ) -> DataFrame:
     """Load one landed batch into the per-source histories and report each of its files.
 
     `landed` maps a source to its landed rows, which carry `source_file`, the
     landed object's path. The batch's files are its parsed paths inside the
-    month folder its id names. Each source's rows are stamped and written as
-    the batch's partition in one job. `only_sources` restricts which sources
-    are written (a partial run); the report still lists every file. By
-    default the batch's partition is replaced, so a reload leaves one copy;
-    `append` adds the rows again instead.
+    month folder its id names. Each source's rows are stamped and stored in
+    place of what the batch held before, so a reload leaves one copy.
+    `only_sources` restricts which sources are written (a partial run); the
+    report still lists every file, with the rows that were stored.
     """
     chosen = choose_batch(listing, batch_id, day)
     files = landing.batch_files(landing.landed_files(listing), chosen)
@@ -174,10 +154,9 @@ def load_batch(
         rows = landed[source].join(
             files.where(F.col("source") == source).select(F.col("path").alias(SOURCE_FILE)), SOURCE_FILE, "left_semi"
         )
-        counts.append(rows.groupBy(SOURCE_FILE).agg(F.count("*").alias("rows_loaded")))
         if source in present and (only_sources is None or source in only_sources):
-            out = conform_to_source(stamp_batch(rows.drop(SOURCE_FILE), batch_ts), source)
-            write_batch_partitions(out.withColumn(BATCH_ID, F.lit(chosen)), history_paths[source], append)
+            stored = store_batch(conform_to_source(stamp_batch(rows, batch_ts), source), history_paths[source], chosen)
+            counts.append(stored.groupBy(SOURCE_FILE).agg(F.count("*").alias("rows_loaded")))
     report = files.join(
         _union_all(counts, files.sparkSession).withColumnRenamed(SOURCE_FILE, "path"), "path", "left"
     )

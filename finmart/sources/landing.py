@@ -9,11 +9,11 @@ like the folder.
 
 from __future__ import annotations
 
+from functools import reduce
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.landing import landed_object_name
 from .ingest import SOURCE_FILE
@@ -56,11 +56,12 @@ def scan_folder(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def read_landed_files(spark: SparkSession, base: str, paths: list[str], schema: T.StructType) -> DataFrame:
+def read_landed_files(spark: SparkSession, base: str, paths: list[str]) -> DataFrame:
     """Rows of the given landed Parquet objects (keys under `base`), each with `source_file`, its key.
 
-    Each file is read with the declared schema; columns a file lacks come back NULL.
+    Each object is read with its own columns and types; columns that it lacks and others have come back NULL.
     """
     root = base.rstrip("/")
-    df = spark.read.schema(schema).parquet(*[f"{root}/{p}" for p in paths])
-    return df.select("*", _relative(landed_object_name(F.col("_metadata.file_path")), base).alias(SOURCE_FILE))
+    name = _relative(landed_object_name(F.col("_metadata.file_path")), base).alias(SOURCE_FILE)
+    parts = [spark.read.parquet(f"{root}/{p}").select("*", name) for p in paths]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
