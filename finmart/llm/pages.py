@@ -7,15 +7,17 @@ tells main text from the rest. The tree is a few nodes and travels with the task
 
 Defined cases: a null or empty page gives an empty text; unclosed and stray tags
 are tolerated, a page cut off inside a tag, comment or script ends there; the
-text of a block is kept whole, whatever its length.
+text of a block is kept whole, whatever its length; a form or other furniture
+element around the page's main text doesn't make that text furniture.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +31,20 @@ TOKEN = re.compile(
 #: Elements within a line of text; every other tag ends a block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that hold a page's furniture, and words in class, id and role attributes that say the same.
+#: Elements that hold a page's furniture, and names in class, id and role attributes that say the same.
 FURNITURE_TAGS = frozenset("nav header footer aside form menu button dialog head".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertisements banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer form header login masthead "
     "menu modal nav navbar navigation newsletter notice pagination popup promo promoted promotion related reply replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: What a furniture name may have besides: `site-footer` is a footer, but `no-sidebar` and `has-header` are none.
+NEUTRAL_WORDS = frozenset(
+    "area bar block body bottom box button buttons container content field global group inner item items left link links list main outer page post posts primary right secondary section site slot top wrap wrapper".split()
+)
+#: Tags and names that also stand around whole pages, closed late or never.
+WRAPPERS = frozenset("form header head dialog modal popup widget login search banner".split())
+#: Names of readers' comments, which may be articles of their own.
+REMARKS = frozenset("comment comments disqus reply replies".split())
 CONTENT_TAGS = frozenset(("article", "main"))
 HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
@@ -102,32 +112,83 @@ def is_main(tree: Node, features: tuple) -> bool:
     return tree.main
 
 
-def _kind(tag: str, attributes: str) -> str | None:
-    """Whether an element holds furniture (`f`), content (`c`), or says neither."""
-    if tag in FURNITURE_TAGS:
-        return "f"
+def _furniture_names(tag: str, attributes: str) -> set[str]:
+    """The tag and the words in whole class names, ids and roles that say that an element holds furniture."""
+    found = {tag} & FURNITURE_TAGS
     if attributes and tag not in ("html", "body"):
-        words = {w for m in HINT.findall(attributes) for w in re.split(r"[^a-z]+", "".join(m).lower())}
-        if words & FURNITURE_WORDS:
-            return "f"
-    return "c" if tag in CONTENT_TAGS else None
+        for name in " ".join("".join(m) for m in HINT.findall(attributes)).lower().split():
+            words = set(re.findall(r"[a-z]+", name))
+            if words <= FURNITURE_WORDS | NEUTRAL_WORDS:
+                found |= words & FURNITURE_WORDS
+    return found
+
+
+@dataclass
+class Mark:
+    """An element that looks like furniture, and the range of blocks in it."""
+
+    names: set[str]
+    in_content: bool
+    first: int
+    last: int = 0
+    mains: int = 0
+
+
+def _covered(marks: Iterable[Mark], n: int) -> list[bool]:
+    change = [0] * (n + 1)
+    for m in marks:
+        change[m.first] += 1
+        change[m.last] -= 1
+    return [depth > 0 for depth in accumulate(change[:n])]
+
+
+def in_furniture(marks: list[Mark], words: list[int], in_content: list[bool]) -> list[bool]:
+    """Whether each block, of so many unlinked words, is in furniture.
+
+    A mark doesn't count if its element encloses `main` or most of the text in
+    articles, or, for names that also stand around whole pages, most of the text.
+    """
+    marks = [m for m in marks if not m.mains]
+    if not marks:
+        return [False] * len(words)
+    remarks = _covered((m for m in marks if m.names & REMARKS), len(words))
+    own = [0 if r else n for n, r in zip(words, remarks, strict=True)]
+    articles = [n if c else 0 for n, c in zip(own, in_content, strict=True)]
+    has_articles = any(articles)
+    before = [0, *accumulate(articles if has_articles else own)]
+
+    def encloses_page(m: Mark) -> bool:
+        may = m.names <= WRAPPERS or (has_articles and not m.in_content)
+        return may and 2 * (before[m.last] - before[m.first]) > before[-1]
+
+    return _covered((m for m in marks if not encloses_page(m)), len(words))
 
 
 def text_blocks(page: str) -> list[tuple[str, float, bool, bool]]:
     """Text, link density, and whether inside content and furniture elements, of each non-empty block."""
-    blocks, parts, linked, link_depth = [], [], 0, 0
-    stack: list[tuple[str, str | None]] = []
-    depth = {"f": 0, "c": 0, None: 0}
+    blocks, words, parts, linked, link_depth = [], [], [], 0, 0
+    stack: list[tuple[str, bool, Mark | None]] = []
+    marks: list[Mark] = []
+    content_depth, mains = 0, 0
 
     def flush() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             total = sum(len(p.split()) for p in parts)
-            blocks.append((text, linked / max(1, total), depth["c"] > 0, depth["f"] > 0))
+            blocks.append((text, linked / max(1, total), content_depth > 0))
+            words.append(total - linked)
         parts.clear()
         linked = 0
 
+    def close() -> str:
+        nonlocal content_depth
+        tag, content, mark = stack.pop()
+        content_depth -= content
+        if mark:
+            mark.last, mark.mains = len(blocks), mains - mark.mains
+        return tag
+
     for m in TOKEN.finditer(page):
         token, tag = m[0], m[3]
         if tag is None:
@@ -151,18 +212,21 @@ def text_blocks(page: str) -> list[tuple[str, float, bool, bool]]:
         if tag in VOID or m[4].endswith("/"):
             continue
         if not m[2]:
-            kind = _kind(tag, m[4])
-            if tag not in ("p", "li", "td", "tr", "th", "dt", "dd", "option") or kind:  # those often stay open and contain no furniture
-                stack.append((tag, kind))
-                depth[kind] += 1
-        elif any(t == tag for t, _ in stack):
-            while stack:
-                closed, kind = stack.pop()
-                depth[kind] -= 1
-                if closed == tag:
-                    break
+            names = _furniture_names(tag, m[4])
+            if tag not in ("p", "li", "td", "tr", "th", "dt", "dd", "option") or names:  # those often stay open and contain no furniture
+                mark = Mark(names, content_depth > 0, len(blocks), mains=mains) if names else None
+                if mark:
+                    marks.append(mark)
+                stack.append((tag, tag in CONTENT_TAGS, mark))
+                content_depth += tag in CONTENT_TAGS
+                mains += tag == "main"
+        elif any(t == tag for t, _, _ in stack):
+            while close() != tag:
+                pass
     flush()
-    return blocks
+    while stack:
+        close()
+    return [(*b, f) for b, f in zip(blocks, in_furniture(marks, words, [b[2] for b in blocks]), strict=True)]
 
 
 def main_text(page: str | None, tree: Node) -> str:

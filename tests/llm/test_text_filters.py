@@ -111,6 +111,31 @@ def test_main_text_of_pages(spark):
     assert len(out[5]) == 5 * 100_000 - 1
 
 
+BODY = (
+    "<p>The harbour was quiet when the first boats came home that morning, and for a while only the gulls took note of the men who tied them up."
+    "<p>Nobody on the pier had expected them so early in the year, with the ice still on the river and half of the nets not even mended yet."
+)
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<form id='aspnetForm'><nav><a href='/'>Home</a></nav>{BODY}</form>",
+        f"<form><div class='content'><article>{BODY}</article></div></form>",
+        f"<main><form>{BODY}</form></main>",
+        f"<div class='content no-sidebar'><article>{BODY}</article></div>",
+        f"<main class='has-header'>{BODY}</main>",
+        f"<div class='widget'><main>{BODY}</main></div>",
+        f"<head><title>T</title><body>{BODY}",
+        f"<article>{BODY}</article><section id='comments'><article>{'A long remark by a reader. ' * 30}</article></section>",
+        f"<article>{BODY}<div class='ad'>{'Buy one and get another. ' * 30}</div></article><aside><article>One more story for you to read.</article></aside>",
+    ],
+)
+def test_elements_around_the_main_text_are_no_furniture(page):
+    text = pages.main_text(page, pages.train_tree())
+    assert text.split("\n\n") == BODY.split("<p>")[1:]
+
+
 def test_tree_fits_its_labelled_blocks():
     tree = pages.train_tree()
     assert sum(pages.is_main(tree, r[:-1]) == bool(r[-1]) for r in pages.LABELLED) >= 0.95 * len(pages.LABELLED)
