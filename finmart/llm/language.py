@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-#: Labelled documents learned from, for each language.
+#: Different labelled texts learned from, for each language.
 TRAINING_DOCUMENTS = 2_000
 GRAM_SIZES = (3, 4)
 #: Least share of a language's n-grams that one n-gram must make up: at most 50,000 of them for a language.
@@ -101,20 +101,30 @@ def _slots_of(keys: np.ndarray, size: int) -> list[np.ndarray]:
     return [(keys * np.uint64(p)) >> shift for p in PROBES]
 
 
-def train_filters(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageFilters:
-    """Filters learned from `labelled` (text, lang), from about `documents` rows of each language at most.
+def training_sample(labelled: DataFrame, documents: int) -> tuple[tuple[str, ...], DataFrame]:
+    """The languages of `labelled`, and about `documents` different texts of each at most, all if there are fewer.
 
-    The rows are picked by a hash of their text, so the choice is the same on
-    every run. Rows without a text or language are left out.
+    Copies count once: the texts are picked by their hash, so all copies of one are in or out together.
     """
     rows = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where("text is not null and lang is not null")
-    totals = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    languages = tuple(sorted(totals))
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    totals = {r["lang"]: r["count"] for r in rows.select("lang", "hash").distinct().groupBy("lang").count().collect()}
+    if not totals:
+        return (), rows.select("text", "lang")
+    share = F.create_map(*[F.lit(x) for lang, n in totals.items() for x in (lang, min(1.0, documents / n))])
+    dice = F.pmod("hash", F.lit(1_000_000)) / 1_000_000
+    return tuple(sorted(totals)), rows.where(dice < share[F.col("lang")]).dropDuplicates(["lang", "hash"]).select("text", "lang")
+
+
+def train_filters(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageFilters:
+    """Filters learned from `labelled` (text, lang), from about `documents` different texts of each language at most.
+
+    The texts are picked by their hash, so the choice is the same on every run.
+    Rows without a text or language are left out.
+    """
+    languages, sample = training_sample(labelled, documents)
     if not languages:
         return LanguageFilters((), np.zeros((1, 1), np.uint64), ())
-    share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, documents / totals[lang]))])
-    dice = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    sample = rows.where(dice < share[F.col("lang")])
     counts = sample.mapInArrow(_count_grams, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n")).persist()
     try:
         sums = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}

@@ -94,6 +94,16 @@ def test_language_of_odd_texts(spark):
     assert {r["lang_pred"] for r in language.identify_languages(odd, nothing).collect()} == {"und"}
 
 
+def test_a_language_of_copies_is_learned(spark):
+    few, many = [("le chat et le chien", "fr")] * 3000, [(f"the cat and dog {i}", "en") for i in range(3000)]
+    known = spark.createDataFrame([*few, *many], "text string, lang string")
+    languages, sample = language.training_sample(known, 100)
+    drawn = {r["lang"]: r["count"] for r in sample.groupBy("lang").count().collect()}
+    assert languages == ("en", "fr") and drawn["fr"] == 1 and 60 < drawn["en"] < 140
+    out = language.identify_languages(known.where("lang = 'fr'").limit(1), language.train_filters(known, 100))
+    assert out.first()["lang_pred"] == "fr"
+
+
 # Made-up pages.
 PAGE = """<!DOCTYPE html><title>T</title><header><h1>Site</h1></header><nav><a href="/a">Home</a></nav>
 <div class="cookie-notice">We use cookies to make this page better for you and for everyone else.</div>
