@@ -333,28 +333,24 @@ def incomplete_company_rows_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def merge_versions(history_df: DataFrame, clean, keys: list[str], store_path: str) -> DataFrame:
-    """Merge the clean records of all versions that the stored table lacks into it, in one pass; the new table.
+    """Merge the clean records of the history's versions into the stored table, in one pass; the new table.
 
-    The newest stored version is merged again, as more of its rows may have
-    come since, and so are unstamped rows, which never win over stamped ones.
+    Every version is merged each time, whatever its stamp: older batches may be
+    loaded late, and stored ones loaded again. The newest stamp of a key wins.
     """
-    spark = history_df.sparkSession
-    path = newest_snapshot(spark, store_path)
-    stored = spark.read.parquet(path) if path else None
-    last = stored.agg(F.max(F.unix_micros(STAMP_TS))).first()[0] if path else None
-    if last is not None:
-        history_df = history_df.where(F.col(STAMP_TS).isNull() | (F.col(STAMP_TS) >= F.timestamp_micros(F.lit(last))))
+    path = newest_snapshot(history_df.sparkSession, store_path)
+    stored = history_df.sparkSession.read.parquet(path) if path else None
     return add_snapshot(history.merge_latest(stored, clean(history_df, None), keys), store_path)
 
 
 def upsert_current_companies_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Merge the clean records of new register versions into a current-companies table."""
+    """Merge the clean records of all register versions into a current-companies table."""
     path = f"{store or new_work_dir(spark, 'upsert')}/current_companies"
     return merge_versions(histories(spark, data_dir, store)[1], clean_companies, [SIREN], path)
 
 
 def upsert_current_filings_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Merge the complete filings of new ratio versions into a current-filings table."""
+    """Merge the complete filings of all ratio versions into a current-filings table."""
     path = f"{store or new_work_dir(spark, 'upsert')}/current_filings"
     return merge_versions(storage_free(histories(spark, data_dir, store)[0]), clean_ratios, FILING_KEY, path)
 

@@ -71,3 +71,15 @@ def test_merging_again_and_merging_a_new_batch(spark, sf001, store):
     merged = pipeline.upsert_current_filings_job(spark, sf001, store)
     at_once = pipeline.merge_versions(pipeline.histories(spark, sf001, store)[0], pipeline.clean_ratios, pipeline.FILING_KEY, f"{store}/at-once")
     assert rows(merged.select("siren", "date_cloture_exercice", "extraction_timestamp")) == rows(at_once.select("siren", "date_cloture_exercice", "extraction_timestamp"))
+
+
+@pytest.mark.parametrize(("i", "clean", "keys"), [(0, pipeline.clean_ratios, pipeline.FILING_KEY), (1, pipeline.clean_companies, [pipeline.SIREN])])
+def test_an_older_batch_that_comes_late_is_merged(spark, sf001, store, i, clean, keys):
+    whole = pipeline.histories(spark, sf001, None)[i]
+    late = clean(whole).first()["siren"]
+    newest = whole.agg(F.max("extraction_timestamp")).first()[0]
+    older = whole.where(F.col("siren") == late).withColumn("extraction_timestamp", F.lit(newest) - F.expr("interval 90 days"))
+    others = whole.where(F.col("siren") != late)
+    assert late not in {r["siren"] for r in pipeline.merge_versions(others, clean, keys, store).collect()}
+    merged = pipeline.merge_versions(others.unionByName(older), clean, keys, store)
+    assert rows(merged) == rows(clean(others.unionByName(older)))
