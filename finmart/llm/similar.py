@@ -41,6 +41,10 @@ SPARE_BLOCKS = 1.25
 SIZE_STEP = 1.5
 #: Shingles of all sets in a portion of a group together, about: what one task holds and compares at once.
 PORTION_SHINGLES = 250_000
+#: Sets in a portion, about: a task compares all of them by a matrix of sets x sets.
+PORTION_SETS = 2_500
+#: Sets whose rows of that matrix are worked on at once.
+ROWS = 1024
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -159,8 +163,12 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], similarity: Fraction
         here = slice(*np.searchsorted(column, (start, start + 2048)))
         held = np.zeros((len(sets), 2048), np.float32)
         held[owners[here], column[here] - start] = 1
-        both += held @ held.T
-    alike = similarity.denominator * both.astype(np.int64) >= similarity.numerator * (sizes[:, None] + sizes - both.astype(np.int64))
+        for i in range(0, len(sets), ROWS):
+            both[i : i + ROWS] += held[i : i + ROWS] @ held.T
+    alike = np.zeros(both.shape, bool)
+    for i in range(0, len(sets), ROWS):
+        shared = both[i : i + ROWS].astype(np.int64)
+        alike[i : i + ROWS] = similarity.denominator * shared >= similarity.numerator * (sizes[i : i + ROWS, None] + sizes - shared)
     links, left = [], np.ones(len(sets), bool)
     while left.any():
         reached = [int(np.argmax(left))]
@@ -185,6 +193,14 @@ def _compare(rooms: DataFrame, tokens: DataFrame, similarity: Fraction) -> DataF
     return rooms.join(tokens, "set").groupBy("room_a", "room_b").applyInArrow(compare, "a bigint, b bigint")
 
 
+def in_portions(sizes: DataFrame) -> DataFrame:
+    """The portion of each set (set, leader, n shingles), and as `n` the room it takes there: its shingles, or its part of the sets if that is more."""
+    least = -(-PORTION_SHINGLES // PORTION_SETS)
+    sizes = sizes.select("set", "leader", F.greatest("n", F.lit(least)).cast("long").alias("n"))
+    portions = sizes.groupBy("leader").agg(F.ceil(F.sum("n") / PORTION_SHINGLES).alias("portions"))
+    return sizes.join(portions, "leader").select("set", "leader", "n", F.xxhash64("leader", F.pmod(F.xxhash64("set"), "portions")).alias("portion"))
+
+
 def similar_documents(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """doc_id, n_shingles and component_id of each row of `docs` (doc_id, text).
 
@@ -204,8 +220,7 @@ def similar_documents(docs: DataFrame, words: int = 5, similarity: float = 0.8)
     stars = shared.groupBy("set", "first").agg(F.count("*").alias("n"))
     leaders = stars.groupBy("set").agg(F.max_by("first", F.struct("n", F.bitwise_not("first"))).alias("leader"))
     sizes = sets.join(leaders, "set").groupBy("set", "leader").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")).checkpoint()
-    portions = sizes.groupBy("leader").agg(F.ceil(F.sum("n") / PORTION_SHINGLES).alias("portions"))
-    placed = sizes.join(portions, "leader").select("set", "leader", "n", F.xxhash64("leader", F.pmod(F.xxhash64("set"), "portions")).alias("portion")).checkpoint()
+    placed = in_portions(sizes).checkpoint()
     tokens = _tokens(docs.join(sizes.select("doc_id"), "doc_id", "left_semi"), words).dropDuplicates(["set"]).checkpoint()
 
     room = lambda a, b, member: F.struct(F.col(a).alias("room_a"), F.col(b).alias("room_b"), F.col(member).alias("set"))

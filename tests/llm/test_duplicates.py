@@ -94,6 +94,12 @@ def test_similar_documents(spark, monkeypatch, words, similarity, portion):
     assert rows(out, "doc_id", "n_shingles", "component_id") == expected
 
 
+def test_portions_of_short_texts_hold_few_sets(spark):
+    sizes = spark.range(20_000).selectExpr("id as set", "0L as leader", "10L as n")
+    portions = [r["count"] for r in similar.in_portions(sizes).groupBy("portion").count().collect()]
+    assert sum(portions) == 20_000 and max(portions) < 1.2 * similar.PORTION_SETS
+
+
 @pytest.mark.parametrize("room", [vectors.ROOM, 20])
 def test_near_duplicate_vectors(spark, monkeypatch, room):
     monkeypatch.setattr(vectors, "ROOM", room)
