@@ -18,14 +18,14 @@ from finmart.session import new_work_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents in no recognisable language: null texts and texts without letters.
+    """Drops documents in no recognisable language: null texts, texts without letters, and noise or scripts that no labelled text has.
 
     Without labelled texts to learn from, every text with a letter stays.
     """
     filters = language.train_filters(docs.select("text", "lang"))
     if not filters.slots.any():
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify_languages(docs.select(F.struct("*").alias("row"), "text"), filters)
+    found = language.identify_languages(docs.select(F.struct("*").alias("row"), "text"), filters, only_known=True)
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select("row.*")
 
 

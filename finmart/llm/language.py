@@ -33,6 +33,8 @@ MIN_SHARE = 2e-5
 MIN_RATIO = 0.1
 #: Odd multipliers of the two hash functions.
 PROBES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+#: Texts with this score are in a known language without a closer look.
+CLEAR_SCORE = 0.3
 #: Bytes of text in one vectorised step.
 STEP = 1 << 20
 
@@ -146,14 +148,20 @@ def train_filters(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> L
     return LanguageFilters(languages, slots, tuple(f ** len(PROBES) for f in filled))
 
 
+def _lookup(keys: np.ndarray, filters: LanguageFilters) -> np.ndarray:
+    """The bits of the languages whose filters report each n-gram."""
+    first, *others = _slots_of(keys, len(filters.slots))
+    bits = filters.slots[first]
+    for slot in others:
+        bits &= filters.slots[slot]
+    return bits
+
+
 def scores(texts: list[bytes], filters: LanguageFilters) -> np.ndarray:
     """Share of each text's n-grams that each language knows, corrected for false positives."""
     hits, total = np.zeros((len(texts), len(filters.languages))), np.zeros(len(texts))
     for keys, owner in grams(texts):
-        first, *others = _slots_of(keys, len(filters.slots))
-        bits = filters.slots[first]
-        for slot in others:
-            bits &= filters.slots[slot]
+        bits = _lookup(keys, filters)
         total += np.bincount(owner, minlength=len(texts))
         for i in range(len(filters.languages)):
             known = (bits[:, i // 64] >> np.uint64(i % 64)) & np.uint64(1)
@@ -162,12 +170,24 @@ def scores(texts: list[bytes], filters: LanguageFilters) -> np.ndarray:
     return np.clip((hits / np.maximum(total, 1)[:, None] - wrong) / (1 - wrong + 1e-12), 0, 1)
 
 
+def is_known(text: bytes, filters: LanguageFilters) -> bool:
+    """Whether some language knows more of a text's different n-grams than false positives explain (four standard deviations)."""
+    keys = np.concatenate([np.unique(k) for k, _ in grams([text])])
+    bits = _lookup(keys, filters)
+    hits = np.array([((bits[:, i // 64] >> np.uint64(i % 64)) & np.uint64(1)).sum() for i in range(len(filters.languages))], float)
+    chance = len(keys) * np.array(filters.false_positives)
+    return bool((hits > chance + 4 * np.sqrt(chance)).any())
+
+
 def _has_letter(text: bytes) -> bool:
     return any(97 <= c <= 122 for c in text[:64].translate(LETTERS)) or any(c.isalpha() for c in text.decode())
 
 
-def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """All columns of `docs` (text among them) followed by lang_pred and score; these two replace columns of the same name."""
+def identify_languages(docs: DataFrame, filters: LanguageFilters, only_known: bool = False) -> DataFrame:
+    """All columns of `docs` (text among them) followed by lang_pred and score; these two replace columns of the same name.
+
+    With `only_known`, a text whose n-grams no language knows gives `und` too.
+    """
     kept = [f for f in docs.schema.fields if f.name not in ("lang_pred", "score")]
     names = [f.name for f in kept]
 
@@ -178,7 +198,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
             for start, some in _steps(texts) if filters.languages else ():
                 share = scores(some, filters)
                 for i, (k, text) in enumerate(zip(share.argmax(1), some, strict=True), start):
-                    if _has_letter(text):
+                    if _has_letter(text) and (not only_known or share[i - start, k] >= CLEAR_SCORE or is_known(text, filters)):
                         best[i], score[i] = filters.languages[k], share[i - start, k]
             yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in names], pa.array(best, pa.string()), pa.array(score)], names=[*names, "lang_pred", "score"])
 

@@ -10,3 +10,12 @@ def kept(out):
 def test_documents_without_labels_stay(spark):
     docs = spark.createDataFrame([(1, "the cat", None), (2, "ЖЖ", None), (3, "12 !?", None), (4, None, None)], "doc_id long, text string, lang string")
     assert kept(corpus_pipeline.identify_language(spark, docs, "")) == [1, 2]
+
+
+def test_texts_that_no_language_knows_go(spark):
+    learned = [(i, f"the cat and the dog went home on day {i}", "en") for i in range(20)]
+    learned += [(20 + i, f"le chat et le chien sont rentr\u00e9s le jour {i}", "fr") for i in range(20)]
+    short = [(40, "The dog", None), (41, "home", None), (42, "Le chien!", None)]
+    strange = [(50, "\u041a\u043e\u0442 \u0438 \u043f\u0435\u0441", None), (51, "\u4eca\u65e5\u306f\u6674\u308c " * 2000, None), (52, "zqxv kjqz wvxq", None)]
+    docs = spark.createDataFrame(learned + short + strange, "doc_id long, text string, lang string")
+    assert kept(corpus_pipeline.identify_language(spark, docs, "")) == list(range(43))
