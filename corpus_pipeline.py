@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from finmart.llm import language, leaks, lines, packing, similar
 from finmart.session import new_work_dir
 
+#: What separates the words of benchmark items: ASCII characters other than letters and digits.
+WORD_BREAK = r"[\x00-/:-@\[-`{-\x7F]+"
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents in no recognisable language: null texts, texts without letters, and noise or scripts that no labelled text has.
@@ -53,9 +56,16 @@ def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that contain ten consecutive words of a benchmark item, or a whole shorter item."""
-    found = leaks.find_leaks(docs.select("doc_id", "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(found.where("n_hit > 0").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Drops documents in which ten consecutive words come from the benchmark.
+
+    Shorter items, such as one-word answers, are in clean documents too. They
+    count only next to others, as a question with its answer.
+    """
+    rows = docs.select(F.struct("*").alias("doc_id"), "text")  # the whole row is its own id
+    found = leaks.find_leaks(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    text = F.col("doc_id").getField("text").cast("string")
+    n_words = lambda s: F.size(F.split(F.substring(text, (s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int")), WORD_BREAK))
+    return found.where(~F.exists("spans", lambda s: n_words(s) >= 10)).select("doc_id.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
