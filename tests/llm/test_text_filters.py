@@ -42,8 +42,8 @@ def test_leaks_match_a_plain_search(spark, automaton_words):
 
 def test_leak_spans_are_offsets_in_the_original(spark):
     text = "Ünder: the «Quick» — brown fox, again"
-    out = leaks.find_leaks(documents(spark, [(1, text)]), spark.createDataFrame([(1, "quick» — BROWN")], "item_id long, text string")).first()
-    assert [text[s["start"] : s["end"]] for s in out["spans"]] == ["Quick» — brown"]
+    out = leaks.find_leaks(documents(spark, [(1, text)]), spark.createDataFrame([(1, "«quick» — BROWN")], "item_id long, text string")).first()
+    assert [text[s["start"] : s["end"]] for s in out["spans"]] == ["«Quick» — brown"]
     empty = spark.createDataFrame([], "item_id long, text string")
     assert leaks.find_leaks(documents(spark, [(1, text)]), empty).first()["n_hit"] == 0
 
