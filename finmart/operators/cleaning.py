@@ -18,6 +18,7 @@ from ..schemas import (
     BATCH_ID,
     COMPANY_COLUMNS,
     FILING_KEY,
+    LANDED_FILE,
     REGISTER_REQUIRED,
     REGISTER_USED,
     RATIO_REQUIRED,
@@ -50,8 +51,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], tiebreak: Sequence[str] |
 
 
 def storage_free(df: DataFrame) -> DataFrame:
-    """Drop the storage-only batch column of histories written by this library."""
-    return df.drop(BATCH_ID) if BATCH_ID in df.columns else df
+    """Drop the storage-only columns of histories written by this library."""
+    return df.drop(BATCH_ID, LANDED_FILE)
 
 
 def complete_ratios(df: DataFrame) -> DataFrame:
@@ -68,10 +69,14 @@ def clean_ratios(ratios_raw: DataFrame, version_us: int | None = None) -> DataFr
     return latest_per_key(complete_ratios(at_version(df, version_us)), FILING_KEY)
 
 
-def complete_companies(df: DataFrame) -> DataFrame:
+def valid_companies(df: DataFrame) -> DataFrame:
     """Register rows with the values a company record needs and a real activity code."""
-    used = df.select(*REGISTER_USED)
-    return require_not_null(used, REGISTER_REQUIRED).where(~is_placeholder_activity("activitePrincipaleUniteLegale"))
+    return require_not_null(df, REGISTER_REQUIRED).where(~is_placeholder_activity("activitePrincipaleUniteLegale"))
+
+
+def complete_companies(df: DataFrame) -> DataFrame:
+    """Valid register rows, with the columns that a company record uses."""
+    return valid_companies(df.select(*REGISTER_USED))
 
 
 def with_company_labels(df: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from ..schemas import CLOSING_DATE, SIREN
 
 
-def by_company() -> Window:
-    return Window.partitionBy(SIREN).orderBy(CLOSING_DATE)
+def by_company(*within: str) -> Window:
+    return Window.partitionBy(SIREN, *within).orderBy(CLOSING_DATE)
 
 
 def growth_rate(current: str, previous: Column) -> Column:
@@ -27,9 +27,12 @@ def growth_rate(current: str, previous: Column) -> Column:
     return F.try_divide((F.col(current) - previous).cast("double"), previous.cast("double")) * F.lit(100.0)
 
 
-def with_growth(df: DataFrame) -> DataFrame:
-    """Add previous revenue and net income and the growth rates against them."""
-    w = by_company()
+def with_growth(df: DataFrame, *within: str) -> DataFrame:
+    """Add previous revenue and net income and the growth rates against them.
+
+    Only filings that are alike in the columns `within` are compared.
+    """
+    w = by_company(*within)
     prev_revenue = F.lag("chiffre_d_affaires").over(w)
     prev_income = F.lag("resultat_net").over(w)
     staged = df.select("*", prev_revenue.alias("chiffre_d_affaires_n1"), prev_income.alias("resultat_net_n1"))

@@ -8,13 +8,15 @@ replaces earlier", and merging any version again changes nothing.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import rules
 from ..functions.classify import null_safe_differs
-from ..schemas import COMPANY_ATTRIBUTES, SIREN, STAMP_TS
+from ..schemas import COMPANY_ATTRIBUTES, NAME_COLUMNS, SIREN, STAMP_TS
 from .cleaning import complete_companies, latest_per_key, with_company_labels
 
 
@@ -135,3 +137,19 @@ def register_churn(register: DataFrame) -> DataFrame:
     return events.groupBy("version").agg(
         *[F.count_if(F.col("kind") == k).alias(k) for k in ("companies", "entered", "left", "ceased")]
     )
+
+
+def withhold_names(register: DataFrame) -> DataFrame:
+    """The register history without the names of companies whose newest record withholds one.
+
+    Every name that such a company has in any version becomes the mark for withheld
+    values; NULL stays NULL. Unstamped records are older than all others, and of
+    several newest ones a single withheld name is enough.
+    """
+    hidden = reduce(or_, [F.coalesce(F.col(c) == rules.WITHHELD, F.lit(False)) for c in NAME_COLUMNS])
+    stamp = F.coalesce(F.unix_micros(STAMP_TS), F.lit(-(2**63)))
+    newest = F.max(F.struct(stamp.alias("stamp"), hidden.alias("hidden"))).alias("newest")
+    withheld = register.where(F.col(SIREN).isNotNull()).groupBy(SIREN).agg(newest).where("newest.hidden").select(SIREN, F.lit(True).alias("_withheld"))
+    marked = register.join(withheld, SIREN, "left")
+    names = {c: F.when(F.col("_withheld") & F.col(c).isNotNull(), F.lit(rules.WITHHELD)).otherwise(F.col(c)) for c in NAME_COLUMNS}
+    return marked.withColumns(names).select(*register.columns)

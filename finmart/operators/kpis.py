@@ -29,12 +29,11 @@ def ratio_to_revenue(amount: str) -> Column:
 
 def solvency_zone() -> Column:
     """Solvency zone from debt and equity ratios; either NULL gives 'NON CLASSE'."""
-    debt, equity = F.col(DEBT), F.col(EQUITY)
     healthy, watch, high = R.SOLVENCY_ZONES
     return (
-        F.when(debt.isNull() | equity.isNull(), F.lit(R.UNCLASSIFIED))
-        .when((debt <= R.SOLVENCY_HEALTHY_MAX_DEBT) & (equity >= R.SOLVENCY_HEALTHY_MIN_EQUITY), F.lit(healthy))
-        .when((debt <= R.SOLVENCY_WATCH_MAX_DEBT) & (equity >= R.SOLVENCY_WATCH_MIN_EQUITY), F.lit(watch))
+        F.when(F.col(DEBT).isNull() | F.col(EQUITY).isNull(), F.lit(R.UNCLASSIFIED))
+        .when(compare(DEBT, "<=", R.SOLVENCY_HEALTHY_MAX_DEBT) & compare(EQUITY, ">=", R.SOLVENCY_HEALTHY_MIN_EQUITY), F.lit(healthy))
+        .when(compare(DEBT, "<=", R.SOLVENCY_WATCH_MAX_DEBT) & compare(EQUITY, ">=", R.SOLVENCY_WATCH_MIN_EQUITY), F.lit(watch))
         .otherwise(F.lit(high))
     )
 

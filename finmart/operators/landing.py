@@ -76,21 +76,24 @@ def batch_files(files: DataFrame, batch_id: str) -> DataFrame:
     ).select("path", "source")
 
 
+def in_own_month(files: DataFrame) -> DataFrame:
+    """Files that lie in the month folder their batch id names."""
+    return files.where(F.col("path").startswith(F.concat(F.lit(f"{LANDING_ROOT}/"), F.substring("batch_id", 1, 7), F.lit("/"))))
+
+
 def batch_files_of(files: DataFrame, batch: DataFrame) -> DataFrame:
     """Files of the batch given as a one-row DataFrame (`batch_id`), without collecting it."""
     chosen = batch.select("batch_id")
-    joined = files.join(chosen, "batch_id", "left_semi")
-    in_month = F.col("path").startswith(F.concat(F.lit(f"{LANDING_ROOT}/"), F.substring("batch_id", 1, 7), F.lit("/")))
-    return joined.where(in_month).select("path", "source")
+    return in_own_month(files.join(chosen, "batch_id", "left_semi")).select("path", "source")
 
 
 def recent_batches(listing: DataFrame, n: int = 20) -> DataFrame:
     """The n greatest batch texts found in names, parsed loosely as the monitoring console does.
 
-    The text after the first '__' up to its first '.' must hold exactly one '_',
+    The text between the first '__' and the next one, up to its first '.', must hold exactly one '_',
     splitting it into date and clock time; no calendar check is made.
     """
-    text = F.regexp_extract(F.col("path"), r"^.*?__([^.]*)", 1)
+    text = F.split_part(F.split_part(F.col("path"), F.lit("__"), F.lit(2)), F.lit("."), F.lit(1))
     texts = (
         listing.where(F.col("path").contains("__"))
         .select(text.alias("batch_id"))

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import rules
-from ..schemas import COMPANY_ATTRIBUTES, GROWTH_COLUMNS, KPI_COLUMNS, SIREN
-from .cleaning import clean_companies, clean_ratios
+from ..schemas import COMPANY_ATTRIBUTES, FILING_KEY, GROWTH_COLUMNS, KPI_COLUMNS, RATIO_COLUMNS, SIREN, STAMP_TS
+from .cleaning import clean_companies, clean_ratios, complete_companies, complete_ratios, latest_per_key, with_company_labels
 from .growth import with_growth
 from .kpis import with_kpis
 
@@ -63,3 +63,15 @@ def kpi_mart(
     fact_columns = [c for c in facts.columns if c not in KPI_COLUMNS and c not in GROWTH_COLUMNS]
     joined = join_companies(facts, clean_companies(register_raw, version_us))
     return mart_columns(non_negative_revenue(reporting_period(joined, start, end)), fact_columns)
+
+
+def kpi_marts(ratios_raw: DataFrame, register_raw: DataFrame) -> DataFrame:
+    """The marts of all versions at once; a row's stamp is its version.
+
+    Each version's rows equal `kpi_mart` at that version, but both histories are read only once.
+    """
+    stamped = lambda df: df.where(F.col(STAMP_TS).isNotNull())
+    filings = latest_per_key(complete_ratios(stamped(ratios_raw.select(*RATIO_COLUMNS))), [*FILING_KEY, STAMP_TS])
+    companies = with_company_labels(latest_per_key(complete_companies(stamped(register_raw)), [SIREN, STAMP_TS]))
+    joined = with_growth(with_kpis(filings), STAMP_TS).join(companies.select(SIREN, STAMP_TS, *COMPANY_ATTRIBUTES), [SIREN, STAMP_TS])
+    return mart_columns(non_negative_revenue(reporting_period(joined)), RATIO_COLUMNS)

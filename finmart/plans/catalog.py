@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import analytics, cleaned, monitoring, pipeline, streams
+from . import analytics, cleaned, lasting, monitoring, pipeline, streams
 
 JOBS = {
     "kpi_mart": cleaned.kpi_mart_job,
@@ -86,4 +86,12 @@ JOBS = {
     "stream_validate_landed_ratios": streams.stream_validate_landed_ratios_job,
     "landing_arrivals_stream": streams.landing_arrivals_stream_job,
     "stream_refresh_mart": streams.stream_refresh_mart_job,
+    "load_pending_batches": lasting.load_pending_batches_job,
+    "load_widened_ratios": lasting.load_widened_ratios_job,
+    "publish_mart_archive": lasting.publish_mart_archive_job,
+    "release_versions": lasting.release_versions_job,
+    "prune_history": lasting.prune_history_job,
+    "withhold_names": lasting.withhold_names_job,
+    "update_mart_after_load": lasting.update_mart_after_load_job,
+    "stream_risk_alerts": streams.stream_risk_alerts_job,
 }

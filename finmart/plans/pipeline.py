@@ -22,14 +22,17 @@ from ..schemas import BATCH_ID, CLOSING_DATE, FILING_KEY, MART_COLUMNS, RATIO_CO
 from ..sources.tables import SOURCE_SCHEMAS
 from ..session import new_work_dir, shared_dir
 from ..sources import ingest
-from ..sources.history import layered_history
+from ..sources.history import layered_history, loaded_batches
 from ..sources.landing import read_landed_files, scan_folder
 from ..sources.snapshots import add_snapshot, newest_snapshot
+from ..sources.store import commit, current_state, read_parts, write_part
 from ..sources.tables import (
+    HISTORY_TABLES,
     RATIOS_LANDED,
     RATIOS_SOURCE,
     REGISTER_LANDED,
     REGISTER_SOURCE,
+    conform,
     landing_files,
     ratios_raw,
     read_table,
@@ -47,10 +50,27 @@ def overlay_paths(work: str) -> dict[str, str]:
     return {RATIOS_SOURCE: f"{work}/ratios_inpi_raw", REGISTER_SOURCE: f"{work}/stock_entreprises_raw"}
 
 
-def history_table(spark: SparkSession, data_dir: str, overlays: dict[str, str], source: str) -> DataFrame:
-    """A source's history: the given table with the loaded batches laid over it."""
-    base = ratios_raw(spark, data_dir) if source == RATIOS_SOURCE else register_raw(spark, data_dir)
-    return layered_history(spark, base, overlays[source], source)
+def history_table(spark: SparkSession, data_dir: str, overlays: dict[str, str], source: str, store: str | None = None) -> DataFrame:
+    """A source's history: the given table, or what the store has made of it, with the loaded batches laid over it."""
+    table = HISTORY_TABLES[source]
+    state = current_state(spark, store) if store else {}
+    base = conform(read_parts(spark, state[table]), SOURCE_SCHEMAS[source]) if table in state else read_table(spark, data_dir, table)
+    return layered_history(spark, base, overlays[source], source, state.get(merged_batches(table), ()))
+
+
+def merged_batches(table: str) -> str:
+    """Where a state lists the loaded batches that a replaced history has taken in."""
+    return f"{table}, merged batches"
+
+
+def replace_histories(spark: SparkSession, store: str, histories: dict[str, DataFrame]) -> None:
+    """Put new rows in the place of the sources' histories, all in one step. Queries that are reading the old ones go on."""
+    changes = {}
+    for source, rows in histories.items():
+        table = HISTORY_TABLES[source]
+        changes[merged_batches(table)] = list(loaded_batches(spark, overlay_paths(store)[source]).values())
+        changes[table] = [write_part(rows, store, table)]
+    commit(spark, store, changes)
 
 
 def histories(spark: SparkSession, data_dir: str, store: str | None) -> tuple[DataFrame, DataFrame]:
@@ -58,7 +78,7 @@ def histories(spark: SparkSession, data_dir: str, store: str | None) -> tuple[Da
     if store is None:
         return ratios_raw(spark, data_dir), register_raw(spark, data_dir)
     overlays = overlay_paths(store)
-    return tuple(storage_free(history_table(spark, data_dir, overlays, s)) for s in (RATIOS_SOURCE, REGISTER_SOURCE))
+    return tuple(storage_free(history_table(spark, data_dir, overlays, s, store)) for s in (RATIOS_SOURCE, REGISTER_SOURCE))
 
 
 def landed_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -175,19 +195,19 @@ def land_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_from_landing(
     spark: SparkSession, landing_base: str, history_paths: dict[str, str], batch_id: str | None = None
 ) -> DataFrame:
-    """Scan a landing folder, read the chosen batch's landed Parquet objects and load them.
+    """Scan a landing folder, read the chosen batch's landed objects and load them.
 
     The batch's files are few (one or two per source), so their keys are
     collected to name the files to read; their rows stay on the executors.
     """
     listing = scan_folder(spark, landing_base)
     chosen = ingest.choose_batch(listing, batch_id)
-    files = landing.batch_files(landing.landed_files(listing), chosen).where(F.col("path").endswith(".parquet"))
+    files = landing.batch_files(landing.landed_files(listing), chosen)
     by_source: dict[str, list[str]] = {}
     for r in files.collect():
         by_source.setdefault(r["source"], []).append(r["path"])
     landed = {
-        src: read_landed_files(spark, landing_base, paths)
+        src: read_landed_files(spark, landing_base, paths, src)
         for src, paths in by_source.items()
         if src in SOURCE_SCHEMAS
     }
@@ -243,11 +263,22 @@ def refresh_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- views and stored tables -------------------------------------------------------------------
 
 
-def publish_views(spark: SparkSession, ratios: DataFrame, register: DataFrame, requested: str | None = None) -> DataFrame:
-    """Create or replace the three views pinned to one resolved version; report each.
+def publish_view(name: str, rows: DataFrame, folder: str) -> None:
+    """Store rows and create or replace the catalog view that shows them.
+
+    The view names the stored files itself, so every session that shares the catalog
+    can read it, also later ones. It moves from the old rows to the new in one step.
+    """
+    spark = rows.sparkSession
+    add_snapshot(rows, folder)
+    columns = ", ".join(f"`{c}`" for c in rows.columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{newest_snapshot(spark, folder)}`")
+
+
+def publish_views(spark: SparkSession, ratios: DataFrame, register: DataFrame, folder: str, requested: str | None = None) -> DataFrame:
+    """Create or replace the three catalog views pinned to one resolved version; report each.
 
-    The views are session catalog views over lazily evaluated plans; every view
-    is attempted even if another fails. Without any version nothing is created.
+    Every view is attempted even if another fails. Without any version nothing is created.
     """
     v = versions.resolve_version(ratios, requested)
     results = []
@@ -260,7 +291,7 @@ def publish_views(spark: SparkSession, ratios: DataFrame, register: DataFrame, r
         ok = False
         if v is not None:
             try:
-                builders[name]().createOrReplaceTempView(name)
+                publish_view(name, builders[name](), f"{folder}/{name}")
                 ok = True
             except Exception:
                 ok = False
@@ -269,9 +300,9 @@ def publish_views(spark: SparkSession, ratios: DataFrame, register: DataFrame, r
     return report.select("view_name", F.timestamp_micros("version_us").alias("version"), "ok")
 
 
-def publish_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_views_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Create or replace the clean-ratios, clean-companies and mart views on the newest version; one row per view."""
-    return publish_views(spark, ratios_raw(spark, data_dir), register_raw(spark, data_dir))
+    return publish_views(spark, *histories(spark, data_dir, store), store or new_work_dir(spark, "views"))
 
 
 def materialize_clean_tables_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

@@ -156,3 +156,6 @@ RECOGNISED_CODES = {
 # Version status labels of the monitoring view.
 NEWEST_VERSION_STATUS = "Plus récent"
 OLDER_VERSION_STATUS = "Disponible"
+
+# What the register shows in place of a value that its company had withheld.
+WITHHELD = "[ND]"

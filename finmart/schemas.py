@@ -11,8 +11,9 @@ from pyspark.sql import types as T
 # Stamp columns every history table carries.
 STAMP_TS = "extraction_timestamp"
 STAMP_DATE = "extraction_date"
-# Storage-only column of the history tables written by this library.
+# Storage-only columns of the history tables written by this library: a row's batch and the landed file that brought it.
 BATCH_ID = "batch_id"
+LANDED_FILE = "landed_file"
 
 SIREN = "siren"
 CLOSING_DATE = "date_cloture_exercice"
@@ -79,6 +80,9 @@ REGISTER_SCHEMA = T.StructType(
 )
 REGISTER_COLUMNS = REGISTER_SCHEMA.fieldNames()
 
+# Register columns that name a person or company.
+NAME_COLUMNS = ["nomUniteLegale", "prenom1UniteLegale", "denominationUniteLegale", "sexeUniteLegale"]
+
 # Register values a company record needs, in the order they are reported.
 REGISTER_REQUIRED = [
     SIREN,

@@ -10,12 +10,15 @@ the history; a reloaded batch appears once, and not at all if its reload was emp
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import BATCH_ID, STAMP_TS
 from .ingest import SOURCE_FILE, batch_folder, batch_id_of_stamp, conform_to_source
 from .snapshots import names_in, newest_snapshot
+from .store import read_parts, union_widened
 
 
 def with_batch(base: DataFrame, source: str) -> DataFrame:
@@ -32,12 +35,15 @@ def loaded_batches(spark: SparkSession, overlay_path: str) -> dict[str, str]:
     return {b: path for b, path in newest.items() if path}
 
 
-def layered_history(spark: SparkSession, base: DataFrame, overlay_path: str, source: str) -> DataFrame:
-    """The history as base rows of batches that were not loaded, plus the loaded batches."""
+def layered_history(spark: SparkSession, base: DataFrame, overlay_path: str, source: str, merged: Collection[str] = ()) -> DataFrame:
+    """The history as base rows of batches that were not loaded, plus the loaded batches.
+
+    `merged` names snapshots of batches whose rows the base has taken in.
+    """
     base = with_batch(base, source)
-    loaded = loaded_batches(spark, overlay_path)
+    loaded = {batch: path for batch, path in loaded_batches(spark, overlay_path).items() if path not in merged}
     if not loaded:
         return base
-    overlay = spark.read.option("basePath", overlay_path).option("mergeSchema", True).parquet(*loaded.values())
+    overlay = read_parts(spark, list(loaded.values()), overlay_path)
     kept = base.where(F.coalesce(~F.col(BATCH_ID).isin(*loaded), F.lit(True)))
-    return kept.unionByName(conform_to_source(overlay.drop(SOURCE_FILE), source), allowMissingColumns=True)
+    return union_widened(kept, conform_to_source(overlay.drop(SOURCE_FILE), source))

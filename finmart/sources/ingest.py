@@ -68,16 +68,13 @@ def batch_id_of_stamp(ts: Column, spark: SparkSession) -> Column:
 
 
 def conform_to_source(df: DataFrame, source: str) -> DataFrame:
-    """The source's declared columns in table order, cast to their types, absent ones NULL; then all others, as text.
-
-    As text, because nothing declares their type and it may differ from batch to batch.
-    """
+    """The source's declared columns in table order, cast to their types, absent ones NULL; then all others as they are."""
     fields = SOURCE_SCHEMAS[source].fields
     have = {c.lower() for c in df.columns}
     declared = {f.name.lower() for f in fields}
     return df.select(
         *[(F.col(f.name) if f.name.lower() in have else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields],
-        *[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns if c.lower() not in declared],
+        *[F.col(f"`{c}`") for c in df.columns if c.lower() not in declared],
     )
 
 

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.landing import landed_object_name
-from .ingest import SOURCE_FILE
+from .ingest import SOURCE_FILE, SourceSpec, read_source
+from .store import union_widened
 
 
 def _path_part(uri: str) -> str:
@@ -56,12 +57,13 @@ def scan_folder(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def read_landed_files(spark: SparkSession, base: str, paths: list[str]) -> DataFrame:
-    """Rows of the given landed Parquet objects (keys under `base`), each with `source_file`, its key.
+def read_landed_files(spark: SparkSession, base: str, paths: list[str], source: str) -> DataFrame:
+    """Rows of a source's landed objects (keys under `base`), each with `source_file`, its key.
 
-    Each object is read with its own columns and types; columns that it lacks and others have come back NULL.
+    A Parquet object is read with its own columns and types, a CSV object with those
+    declared for the source; columns that an object lacks and others have come back NULL.
     """
     root = base.rstrip("/")
     name = _relative(landed_object_name(F.col("_metadata.file_path")), base).alias(SOURCE_FILE)
-    parts = [spark.read.parquet(f"{root}/{p}").select("*", name) for p in paths]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    parts = [read_source(spark, SourceSpec(source, f"{root}/{p}", p.rsplit(".", 1)[-1])).select("*", name) for p in paths]
+    return reduce(union_widened, parts)

@@ -7,6 +7,7 @@ from finmart.operators.mart import kpi_mart
 from finmart.operators.versions import resolve_version
 from finmart.plans import pipeline
 from finmart.schemas import MART_COLUMNS
+from finmart.session import new_work_dir
 
 from .rows import register_row, register_df, ratio_row, ratios_df
 
@@ -81,7 +82,7 @@ def test_nan_counts_as_present(spark):
 def test_no_versions_publishes_nothing(spark):
     ratios = ratios_df(spark, [ratio_row(extraction_timestamp=None, extraction_date=None)])
     register = register_df(spark, [register_row()])
-    report = {r["view_name"]: r for r in pipeline.publish_views(spark, ratios, register).collect()}
+    report = {r["view_name"]: r for r in pipeline.publish_views(spark, ratios, register, new_work_dir(spark, "test-views")).collect()}
     assert set(report) == {"v_ratios_cleaned", "v_stock_cleaned", "v_kpi_mart"}
     assert not any(r["ok"] for r in report.values())
     assert all(r["version"] is None for r in report.values())

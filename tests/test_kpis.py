@@ -101,3 +101,8 @@ def test_flags_are_never_null(spark):
         assert out[flag] is False
     assert out["nb_alertes_dures"] == 0
     assert out["cycle_conversion_tresorerie_jours"] == 15.0
+
+
+def test_nan_meets_no_solvency_threshold(spark):
+    rows = [ratio_row(taux_d_endettement=d, autonomie_financiere=e) for d, e in ((50.0, float("nan")), (float("nan"), 40.0))]
+    assert [r[0] for r in with_kpis(ratios_df(spark, rows)).select("zone_solvabilite").collect()] == ["RISQUE ÉLEVÉ"] * 2

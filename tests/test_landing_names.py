@@ -53,7 +53,7 @@ def python_recent(batch, n=20):
     texts = set()
     for p in batch:
         if "__" in p:
-            text = p.split("__", 1)[1].split(".")[0]
+            text = p.split("__")[1].split(".")[0]
             if text.count("_") == 1:
                 texts.add(text)
     top = sorted(texts, reverse=True)[:n]
