@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
-from . import language, leaks, lines, packing, pages, passages, similar, urls, vectors
+from . import language, leaks, lines, packing, pages, passages, perplexity, similar, urls, vectors
 
 #: Rules of the url job: top-level domains, hosts and sections to block or let through.
 URL_RULES = """
@@ -31,9 +31,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.judge_urls(table(spark, data_dir, "pages").select("page_id", "url"), spark.sql(URL_RULES)).select("page_id", "host", "path", "rule", "verdict")
 
 
-def is_held_out(doc_id: Column) -> Column:
-    """Whether a document is kept from training, by a checksum of its id: a quarter is."""
-    return F.coalesce(F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(4)) == 2, F.lit(False))
+def is_held_out(doc_id: Column, folds: int = 4, fold: int = 2) -> Column:
+    """Whether a document is kept from training, by a checksum of its id: one of `folds` equal parts is."""
+    return F.coalesce(F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(folds)) == fold, F.lit(False))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +75,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier text, and a digest of the rest."""
     kept = passages.drop_repeated_passages(table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by a language model of the documents that aren't held out, and by word counts."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = perplexity.score_texts(docs.withColumn("trained", ~is_held_out(F.col("doc_id"), folds=5, fold=1)))
+    return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
