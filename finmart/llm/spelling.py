@@ -34,7 +34,7 @@ MIN_OCCURRENCES = 2
 #: A word is a variant of a near one that is at least this often as frequent.
 VARIANT_RATIO = 10
 #: Words of a room, as far as possible.
-ROOM = 4096
+ROOM = 1 << 16
 #: Comparisons made in one step, in 64-bit words of the bit sets.
 STEP = 1 << 18
 #: Different words that a task counts before it hands them on.
