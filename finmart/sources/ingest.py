@@ -20,6 +20,7 @@ from ..functions.landing import landing_file_name
 from ..functions.timeutil import parse_utc, utc_date, utc_format
 from ..operators import landing
 from ..schemas import BATCH_ID, STAMP_DATE, STAMP_TS
+from .csv_records import read_csv
 from .snapshots import add_snapshot
 from .tables import SOURCE_SCHEMAS
 
@@ -29,6 +30,8 @@ SOURCE_FILE = "source_file"
 # CSV exports carry timestamps with microseconds and an offset.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CSV_DATE_FORMAT = "yyyy-MM-dd"
+TEXT_OPTIONS = {"mode": "PERMISSIVE", "timestampFormat": CSV_TIMESTAMP_FORMAT, "dateFormat": CSV_DATE_FORMAT}
+
 
 class NoBatchError(RuntimeError):
     """No landed batch matches the request."""
@@ -194,18 +197,16 @@ def read_source(spark: SparkSession, spec: SourceSpec) -> DataFrame:
     """The export of a source. Text formats are read with the source's declared schema."""
     if spec.fmt == "parquet":
         return spark.read.parquet(spec.uri)
-    schema = SOURCE_SCHEMAS[spec.name]
-    reader = (
-        spark.read.schema(schema)
-        .option("mode", "PERMISSIVE")
-        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-        .option("dateFormat", CSV_DATE_FORMAT)
-    )
-    if spec.fmt == "csv":
-        return reader.option("header", True).option("multiLine", True).option("escape", '"').csv(spec.uri)
-    if spec.fmt == "json":
-        return reader.json(spec.uri)
-    raise ValueError(f"unsupported source format {spec.fmt!r}")
+    return read_text_export(spark, spec.uri, SOURCE_SCHEMAS[spec.name], spec.fmt)
+
+
+def read_text_export(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
+    """A CSV or JSON-lines export with declared column types."""
+    if fmt == "csv":
+        return read_csv(spark, path, schema, TEXT_OPTIONS)
+    if fmt == "json":
+        return spark.read.schema(schema).options(**TEXT_OPTIONS).json(path)
+    raise ValueError(f"unsupported source format {fmt!r}")
 
 
 def land_sources(
@@ -273,32 +274,12 @@ def land_snapshot(
     return spark.createDataFrame(results, schema)
 
 
-def convert_to_parquet(
-    spark: SparkSession,
-    export_path: str,
-    schema: T.StructType,
-    out_path: str,
-    fmt: str = "csv",
-    multiline: bool = True,
-) -> DataFrame:
+def convert_to_parquet(spark: SparkSession, export_path: str, schema: T.StructType, out_path: str, fmt: str = "csv") -> DataFrame:
     """Read a CSV or JSON-lines export with a declared schema (no inference) and store it as Parquet.
 
     Fields that cannot be read as their type become NULL rather than failing
-    the job. CSV records may span lines (quoted line breaks); such files are
-    read whole by one task each, so large exports should come as many files.
-    Returns the stored rows read back.
+    the job. CSV values may hold line breaks; one file is read by many tasks all
+    the same. Returns the stored rows read back.
     """
-    reader = (
-        spark.read.schema(schema)
-        .option("mode", "PERMISSIVE")
-        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-        .option("dateFormat", CSV_DATE_FORMAT)
-    )
-    if fmt == "json":
-        df = reader.json(export_path)
-    elif fmt == "csv":
-        df = reader.option("header", True).option("multiLine", multiline).option("escape", '"').csv(export_path)
-    else:
-        raise ValueError(f"unsupported export format {fmt!r}")
-    df.write.mode("errorifexists").parquet(out_path)
+    read_text_export(spark, export_path, schema, fmt).write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
