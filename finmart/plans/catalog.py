@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import analytics, cleaned, lasting, monitoring, pipeline, streams
+from . import analytics, cleaned, companies, lasting, monitoring, pipeline, streams
 
 JOBS = {
     "kpi_mart": cleaned.kpi_mart_job,
@@ -94,4 +94,7 @@ JOBS = {
     "withhold_names": lasting.withhold_names_job,
     "update_mart_after_load": lasting.update_mart_after_load_job,
     "stream_risk_alerts": streams.stream_risk_alerts_job,
+    "repair_company_ids": companies.repair_company_ids_job,
+    "company_dossiers": companies.company_dossiers_job,
+    "risk_score_backtest": companies.risk_score_backtest_job,
 }
