@@ -29,6 +29,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
@@ -40,6 +41,8 @@ STRIDE = 16
 STRETCH = 1 << 20
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+#: The same vocabulary for the slower library that takes any text.
+TOKENIZER_FILE = "byte_bpe_50k.json"
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: How byte-level BPE vocabularies of this kind split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -52,6 +55,19 @@ def load_encoding(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(VOCABULARY_FILE, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
+def text_encoder(folder: str, encoding: tiktoken.Encoding) -> Callable[[str], np.ndarray]:
+    """Turns a text into its ids."""
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # its pattern gives up on about a million blanks in a row
+            tokenizer = Tokenizer.from_file(os.path.join(folder, TOKENIZER_FILE))
+            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
+
+
 def sentence_ends(encoding: tiktoken.Encoding) -> np.ndarray:
     """For each id, whether its token ends a sentence or line."""
     ends = np.zeros(encoding.n_vocab, bool)
@@ -176,7 +192,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, size: int
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(folder)
-        encode: Callable[[str], np.ndarray] = lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+        encode = text_encoder(folder, encoding)
         end, packer = np.array([END_OF_DOCUMENT], np.uint32), None
         for batch in batches:
             packer = packer or Packer(sentence_ends(encoding), size, TaskContext.get().partitionId() << 33, batch.column("doc_id").type)

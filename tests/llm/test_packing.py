@@ -48,6 +48,14 @@ def test_pieces_hold_every_token_once(spark, sf01):
     assert pack_documents(documents(spark, [])).count() == 0
 
 
+def test_long_runs_of_blanks_are_packed(spark):
+    text = "a" + " " * 2_000_000 + "b"
+    out = pack_documents(documents(spark, [(1, text), (2, "c")])).orderBy("doc_id", "start").toPandas()
+    ids = np.frombuffer(b"".join(out[out.doc_id == 1]["ids"]), "<u4")
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_pipeline_keeps_clean_documents(spark, odd_dir):
     """Every stage but the last returns the documents' columns, and only what it rejects is gone."""
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").withColumn("row", F.lit(1))
