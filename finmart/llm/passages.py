@@ -6,9 +6,11 @@ n-gram has the smallest hash. Equal strings have equal anchors at equal places,
 neighbouring strings mostly share theirs, so there is one anchor for some 35 bytes.
 
 1. Anchors whose n-gram occurs once in the corpus are done.
-2. Around each other anchor, the stretch with all its strings goes to the task for
-   its n-gram, in document order. There a string is a repeat if it has come before.
-3. Repeats become ranges of their document, which are cut out of its text together.
+2. Around each other anchor lies the stretch with all its strings. A stretch that equals
+   an earlier one, by a 64-bit hash, is a repeat as a whole.
+3. Where an n-gram has several different stretches, the first of each goes to the task
+   for the n-gram, in document order. There a string is a repeat if it has come before.
+4. Repeats become ranges of their document, which are cut out of its text together.
 
 A task keeps the distinct strings of one anchor's stretches at a time, so copies
 don't add up in memory.
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .similar import mix
@@ -47,13 +49,18 @@ class Hasher:
 
     def __init__(self):
         self.up = self.down = np.ones(0, np.uint64)
+        self.sums = np.zeros(1, np.uint64)  # of the last text
 
     def __call__(self, data: np.ndarray, length: int) -> np.ndarray:
         if len(data) > len(self.up):
             self.up, self.down = (_powers(b, max(len(data), 1 << 17)) for b in (BASE, UNBASE))
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(VALUES[data] * self.up[: len(data)])])
+        self.sums = sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(VALUES[data] * self.up[: len(data)])])
         return mix((sums[length:] - sums[:-length]) * self.down[: len(data) - length + 1])
 
+    def parts(self, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of parts of the last text, of any lengths."""
+        return mix((self.sums[ends] - self.sums[begins]) * self.down[begins] + (ends - begins).astype(np.uint64))
+
 
 def anchors(data: np.ndarray, hasher: Hasher, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash of each anchor's n-gram, and the first and last start of the strings that it stands for."""
@@ -78,31 +85,44 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     hasher = Hasher()
     for batch in batches:
         for some in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
-            found = [anchors(data, hasher)[:2] for data in _arrays(some.column("text"))]
-            sizes = [len(h) for h, _ in found]
+            found = []
+            for data in _arrays(some.column("text")):
+                hashes, first, last = anchors(data, hasher)
+                found.append((hashes, first, hasher.parts(first, last + LENGTH) if len(first) else hashes))
+            sizes = [len(f[0]) for f in found]
             keys = [np.repeat(some.column(c).to_numpy(), sizes) for c in ("doc", "version")]
-            hashes, starts = (np.concatenate([f[i] for f in found]) for i in (0, 1))
-            yield pa.RecordBatch.from_arrays([pa.array(a) for a in (hashes.view(np.int64), *keys, starts.astype(np.int32))], names=["gram", "doc", "version", "start"])
+            hashes, starts, stretches = (np.concatenate([f[i] for f in found]) for i in range(3))
+            columns = (hashes.view(np.int64), stretches.view(np.int64), *keys, starts.astype(np.int32))
+            yield pa.RecordBatch.from_arrays([pa.array(a) for a in columns], names=["gram", "same", "doc", "version", "start"])
 
 
 def _cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stretches to compare, and without text the ranges that are repeats as a whole, joined where they overlap."""
     hasher = Hasher()
     for batch in batches:
         for some in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
             rows = []
-            for doc, version, data, starts in zip(some.column("doc").to_pylist(), some.column("version").to_pylist(), _arrays(some.column("text")), some.column("starts"), strict=True):
+            columns = some.column("doc").to_pylist(), some.column("version").to_pylist(), _arrays(some.column("text")), some.column("starts"), some.column("repeats")
+            for doc, version, data, starts, repeats in zip(*columns, strict=True):
                 hashes, first, last = anchors(data, hasher)
                 for i in np.flatnonzero(np.isin(first, starts.values.to_numpy())):
-                    rows.append((hashes[i].view(np.int64), doc, version, first[i], data[first[i] : last[i] + LENGTH].tobytes()))
+                    rows.append((hashes[i].view(np.int64), doc, version, first[i], last[i] + LENGTH, data[first[i] : last[i] + LENGTH].tobytes()))
+                again = np.flatnonzero(np.isin(first, repeats.values.to_numpy()))
+                for run in np.split(again, np.flatnonzero(np.diff(again) > 1) + 1) if len(again) else []:
+                    rows.append((hashes[run[0]].view(np.int64), doc, version, first[run[0]], last[run[-1]] + LENGTH, None))
             if rows:
-                types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=["gram", "doc", "version", "start", "stretch"])
+                types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=["gram", "doc", "version", "start", "end", "stretch"])
 
 
 def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ranges of repeated strings, from stretches in the order of gram, document and start."""
     hasher, known, known_gram, last = Hasher(), np.zeros(0, np.uint64), None, None
     for batch in batches:
+        whole = batch.filter(batch.column("stretch").is_null())
+        if len(whole):
+            yield pa.RecordBatch.from_arrays([whole.column(c).cast(pa.int64()) for c in ("doc", "version", "start", "end")], names=["doc", "version", "from", "to"])
+        batch = batch.filter(batch.column("stretch").is_valid())
         for some in (batch.slice(i, 2000) for i in range(0, len(batch), 2000)):
             gram, doc, version, start = keys = [some.column(c).to_numpy() for c in ("gram", "doc", "version", "start")]
             again = np.ones(len(some), bool)  # the same place of an equal row
@@ -159,9 +179,14 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     key = ["doc", "version"]
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.hash("text").cast("long").alias("version"), F.col("text").cast("string").alias("text"))
     by_document = texts.repartition(*key)  # both joins need the same columns, so it is written once
-    found = texts.mapInArrow(_find_anchors, "gram bigint, doc bigint, version bigint, start int")
-    found = found.selectExpr("*", "count(*) OVER (PARTITION BY gram) AS n").where("n > 1").groupBy(*key).agg(F.collect_set("start").alias("starts"))
-    stretches = by_document.join(found, key).select(*key, "text", "starts").mapInArrow(_cut_stretches, "gram bigint, doc bigint, version bigint, start int, stretch binary")
+    found = texts.mapInArrow(_find_anchors, "gram bigint, same bigint, doc bigint, version bigint, start int")
+    place = F.struct(*key, "start")
+    found = found.withColumn("is_first", F.first(place).over(Window.partitionBy("gram", "same").orderBy(*key, "start")) == place)
+    of_gram = Window.partitionBy("gram")
+    found = found.withColumn("differ", F.min("same").over(of_gram) < F.max("same").over(of_gram)).where("differ OR NOT is_first")
+    starts = lambda condition: F.collect_set(F.when(condition, F.col("start")))
+    found = found.groupBy(*key).agg(starts(F.col("is_first")).alias("starts"), starts(~F.col("is_first")).alias("repeats"))
+    stretches = by_document.join(found, key).select(*key, "text", "starts", "repeats").mapInArrow(_cut_stretches, "gram bigint, doc bigint, version bigint, start int, end int, stretch binary")
     ordered = stretches.repartition("gram").sortWithinPartitions("gram", *key, "start")
     repeats = ordered.mapInArrow(_find_repeats, "doc bigint, version bigint, `from` bigint, `to` bigint")
     ranges = repeats.groupBy(*key).agg(F.collect_set(F.struct("from", "to")).alias("ranges"))
