@@ -2,7 +2,7 @@
 
 A page is cut into text blocks at block-level tags. Each block is described by
 its own and its neighbours' word count and link density and by the kind of
-element around it. A decision tree, trained here on the labelled blocks below,
+element around it. A decision tree, trained here on the labelled sketches below,
 tells main text from the rest. The tree is a few nodes and travels with the tasks.
 
 Defined cases: a null or empty page gives an empty text; unclosed and stray tags
@@ -14,6 +14,7 @@ element around the page's main text doesn't make that text furniture.
 from __future__ import annotations
 
 import html
+import random
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -48,30 +49,54 @@ REMARKS = frozenset("comment comments disqus reply replies".split())
 CONTENT_TAGS = frozenset(("article", "main"))
 HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
-#: What the tree sees of a block, in this order.
-FEATURES = ("words", "link_density", "words_before", "density_before", "words_after", "density_after", "in_content", "in_furniture")
-#: Blocks of made-up pages, labelled by hand: the features above, then 1 for main text.
-LABELLED = (
-    # menus, link lists and breadcrumbs
-    (1, 1.0, 0, 0.0, 1, 1.0, 0, 1, 0), (1, 1.0, 1, 1.0, 1, 1.0, 0, 1, 0), (3, 1.0, 1, 1.0, 40, 0.0, 0, 1, 0), (2, 1.0, 2, 1.0, 2, 1.0, 0, 0, 0),
-    (5, 1.0, 4, 1.0, 6, 0.9, 0, 0, 0), (8, 0.8, 60, 0.0, 9, 0.9, 1, 1, 0), (12, 0.9, 10, 1.0, 0, 0.0, 0, 0, 0), (4, 1.0, 90, 0.0, 5, 1.0, 1, 0, 0),
-    # adverts, notices and forms
-    (14, 0.0, 1, 1.0, 9, 0.0, 0, 1, 0), (35, 0.0, 2, 1.0, 70, 0.0, 0, 1, 0), (25, 0.1, 80, 0.0, 60, 0.0, 1, 1, 0), (6, 0.0, 0, 0.0, 3, 0.0, 0, 1, 0),
-    (120, 0.0, 30, 0.0, 45, 0.0, 1, 1, 0), (60, 0.02, 0, 0.0, 5, 1.0, 0, 1, 0),
-    # footers and lines of furniture without a telling element
-    (12, 0.0, 75, 0.0, 0, 0.0, 0, 1, 0), (18, 0.1, 6, 0.0, 0, 0.0, 0, 1, 0), (5, 0.0, 3, 1.0, 2, 1.0, 0, 0, 0), (7, 0.3, 4, 1.0, 0, 0.0, 0, 0, 0),
-    (6, 0.0, 3, 0.0, 4, 0.0, 0, 0, 0), (9, 0.0, 0, 0.0, 5, 0.0, 0, 0, 0), (3, 0.0, 90, 0.0, 0, 0.0, 0, 0, 0), (2, 0.0, 7, 0.0, 9, 0.0, 0, 0, 0),
-    # reader comments
-    (30, 0.0, 90, 0.0, 22, 0.0, 1, 1, 0), (4, 0.0, 22, 0.0, 0, 0.0, 1, 1, 0), (75, 0.0, 4, 0.0, 50, 0.0, 0, 1, 0),
-    # headings and paragraphs of articles
-    (9, 0.0, 20, 0.0, 60, 0.0, 1, 0, 1), (3, 0.0, 5, 1.0, 2, 0.0, 1, 0, 1), (85, 0.0, 9, 0.0, 70, 0.0, 1, 0, 1), (1, 0.0, 50, 0.0, 10, 0.0, 1, 0, 1),
-    (40, 0.2, 85, 0.0, 12, 0.0, 1, 0, 1), (2, 0.0, 3, 0.0, 1, 0.0, 1, 0, 1), (5, 0.0, 2, 1.0, 6, 0.0, 1, 0, 1),
-    (3, 0.0, 70, 0.0, 6, 1.0, 1, 0, 1), (6, 0.0, 44, 0.0, 2, 1.0, 1, 0, 1), (9, 0.0, 12, 0.0, 1, 1.0, 1, 0, 1), (4, 0.3, 18, 0.0, 3, 1.0, 1, 0, 1),
-    (6, 0.0, 5, 0.0, 14, 0.0, 1, 0, 1), (7, 0.0, 80, 0.0, 0, 0.0, 1, 0, 1), (8, 0.0, 1, 1.0, 9, 0.0, 1, 0, 1), (5, 0.2, 66, 0.0, 12, 0.0, 1, 0, 1), (15, 0.4, 60, 0.0, 8, 1.0, 1, 0, 1), (400, 0.01, 1, 1.0, 14, 0.0, 1, 0, 1),
-    # the same on pages that mark no article
-    (90, 0.0, 8, 0.0, 75, 0.0, 0, 0, 1), (55, 0.1, 5, 1.0, 80, 0.0, 0, 0, 1), (30, 0.05, 95, 0.0, 0, 0.0, 0, 0, 1), (250, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1),
-    (22, 0.0, 70, 0.0, 65, 0.0, 0, 0, 1), (18, 0.0, 40, 0.1, 2, 1.0, 0, 0, 1),
+#: What the tree sees of a block, in this order. `text_before` and `text_after` are the unlinked words of the longest block on either side.
+FEATURES = ("words", "link_density", "words_before", "density_before", "words_after", "density_after", "text_before", "text_after", "in_content", "in_furniture")
+#: Kinds of blocks: fewest and most words, least and greatest share of linked words, whether in a furniture element, and whether main text.
+KINDS = {
+    "h": (1, 12, 0.0, 0.0, False, True),  # heading
+    "p": (10, 250, 0.0, 0.3, False, True),  # paragraph
+    "s": (1, 12, 0.0, 0.4, False, True),  # short paragraph
+    "l": (1, 20, 0.0, 0.3, False, True),  # list item
+    "k": (4, 14, 0.7, 1.0, False, True),  # sentence that is mostly a link
+    "M": (1, 9, 1.0, 1.0, False, False),  # link of a menu or of a list of other pages
+    "N": (1, 9, 0.0, 0.0, False, False),  # name of the site, or a notice
+    "F": (3, 18, 0.0, 0.4, False, False),  # line below the text
+    "A": (1, 120, 0.0, 1.0, True, False),  # whatever is in a furniture element
+}
+#: Made-up pages to learn from, one letter a block; brackets stand for an article element.
+SKETCHES = (
+    "AAA[hppkplllhsp]A", "AA[hpspkpsMMM]AA", "A[hsss]A", "[p]", "[hhppslllpkphpMMMM]", "AA[slll]MMMF", "NMMM[hpApsphps]F", "AAAA[hpppspAAA]A",
+    "NMMMMhpphspkplllpF", "MMhpF", "AAhphpsspkplllhpA", "pp", "p", "NMMMpplllphpMMMF", "AAhpspA", "MMMMM", "NF", "AAMMMAF", "AAhpkpllllpA", "hphlllphsspF",
+    "[pkpMMM]", "AAhplllkphskpA", "MMhpslkpslkpF", "[plkpskphkp]", "AA[pkkp]A", "[skps]", "[hMMMphp]", "[pMMMM]A", "[sMMMp]", "pkp", "pMMMF", "AApkphpA",
 )
+#: Pages of random sizes made from each sketch.
+VARIANTS = 12
+#: Blocks below which a branch isn't split.
+LEAST_ROWS = 8
+
+
+def block_features(blocks: list[tuple[int, float, bool, bool]]) -> list[tuple]:
+    """What the tree sees of each block, from its words, link density and whether it is inside content and furniture elements."""
+    plain = [0 if furniture else round(n * (1 - linked)) for n, linked, _, furniture in blocks]
+    before, after = [0, *accumulate(plain, max)], [0, *accumulate(reversed(plain), max)][::-1]
+    sizes = [(0, 0.0), *(b[:2] for b in blocks), (0, 0.0)]
+    return [(*sizes[i + 1], *sizes[i], *sizes[i + 2], before[i], after[i + 1], *b[2:]) for i, b in enumerate(blocks)]
+
+
+def labelled_blocks(seed: int = 0) -> list[tuple]:
+    """The features of the sketches' blocks, then 1 for main text."""
+    dice, rows = random.Random(seed), []
+    for sketch in SKETCHES * VARIANTS:
+        blocks, labels, content = [], [], False
+        for letter in sketch:
+            if letter in "[]":
+                content = letter == "["
+                continue
+            fewest, most, least, greatest, furniture, main = KINDS[letter]
+            blocks.append((round(fewest * (most / fewest) ** dice.random()), dice.choice([least, greatest, dice.uniform(least, greatest)]), content, furniture))
+            labels.append(main)
+        rows += [(*f, main) for f, main in zip(block_features(blocks), labels, strict=True)]
+    return rows
 
 
 @dataclass(frozen=True)
@@ -85,12 +110,12 @@ class Node:
     high: Node | None = None
 
 
-def train_tree(rows=LABELLED, depth: int = 5) -> Node:
+def train_tree(rows=None, depth: int = 8) -> Node:
     """Decision tree that splits on the feature and limit with the least Gini impurity."""
-    table = np.array(rows, float)
+    table = np.array(labelled_blocks() if rows is None else rows, float)
     x, y = table[:, :-1], table[:, -1]
     verdict = Node(bool(y.mean() >= 0.5))
-    if depth == 0 or y.min() == y.max():
+    if depth == 0 or len(y) < LEAST_ROWS or y.min() == y.max():
         return verdict
     best = None
     for f in range(x.shape[1]):
@@ -232,8 +257,8 @@ def text_blocks(page: str) -> list[tuple[str, float, bool, bool]]:
 def main_text(page: str | None, tree: Node) -> str:
     """Main blocks of a page in order, an empty line between them."""
     blocks = text_blocks(page or "")
-    sizes = [(0, 0.0), *((len(b[0].split()), b[1]) for b in blocks), (0, 0.0)]
-    kept = [b[0] for i, b in enumerate(blocks) if is_main(tree, (*sizes[i + 1], *sizes[i], *sizes[i + 2], b[2], b[3]))]
+    features = block_features([(len(text.split()), *rest) for text, *rest in blocks])
+    kept = [b[0] for b, f in zip(blocks, features, strict=True) if is_main(tree, f)]
     return "\n\n".join(kept)
 
 

@@ -148,10 +148,27 @@ def test_elements_around_the_main_text_are_no_furniture(page):
 
 def test_tree_fits_its_labelled_blocks():
     tree = pages.train_tree()
-    assert sum(pages.is_main(tree, r[:-1]) == bool(r[-1]) for r in pages.LABELLED) >= 0.95 * len(pages.LABELLED)
+    unseen = pages.labelled_blocks(seed=1)
+    assert sum(pages.is_main(tree, r[:-1]) == r[-1] for r in unseen) >= 0.95 * len(unseen)
 
 
 def test_filters_accept_empty_tables(spark):
     none = documents(spark, [])
     assert rows(leaks.find_leaks(none, none.withColumnRenamed("doc_id", "item_id")), "doc_id") == {}
     assert pages.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_short_and_linked_blocks_between_paragraphs_are_kept():
+    tree, long = pages.train_tree(), BODY.split("<p>")[1]
+    used, nodes = set(), [tree]
+    while nodes:
+        node = nodes.pop()
+        if node.feature is not None:
+            used.add(pages.FEATURES[node.feature])
+            nodes += [node.low, node.high]
+    assert used & {"words_before", "density_before", "words_after", "density_after", "text_before", "text_after"}
+    linked = "<p><a href='x'>See the full report of the harbour board.</a>"
+    page = f"<nav><a href='/'>Home</a></nav><h1>Boats come home</h1><p>{long}<h2>The catch</h2><p>Nobody spoke.<ul><li>Four cod<li>Two eels</ul>{linked}<p>{long}<footer>Us</footer>"
+    assert pages.main_text(page, tree).split("\n\n") == ["Boats come home", long, "The catch", "Nobody spoke.", "Four cod", "Two eels", "See the full report of the harbour board.", long]
+    more = "<ul><li><a href='1'>One more story</a><li><a href='2'>And another</a></ul>"
+    assert pages.main_text(f"<article><p>{long}{linked}<p>{long}{more}</article>", tree).split("\n\n") == [long, "See the full report of the harbour board.", long]
