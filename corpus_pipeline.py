@@ -20,6 +20,11 @@ from finmart.session import new_work_dir
 WORD_BREAK = r"[\x00-/:-@\[-`{-\x7F]+"
 
 
+def text_and_rest(docs: DataFrame) -> DataFrame:
+    """doc_id, text, and all columns but the text as the struct `rest`, where no name can clash."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("rest"))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents in no recognisable language: null texts, texts without letters, and noise or scripts that no labelled text has.
 
@@ -28,14 +33,13 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     filters = language.train_filters(docs.select("text", "lang"))
     if not filters.slots.any():
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify_languages(docs.select(F.struct("*").alias("row"), "text"), filters, only_known=True)
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select("row.*")
+    found = language.identify_languages(text_and_rest(docs), filters, only_known=True)
+    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*[F.col("text") if c == "text" else F.col("rest").getField(c).alias(c) for c in docs.columns])
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Takes out lines that an earlier document has; a document of which nothing is left goes."""
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    kept = lines.drop_repeated_lines(rows).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+    kept = lines.drop_repeated_lines(text_and_rest(docs)).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     return kept.select(*[with_text(docs, c) for c in docs.columns])
 
 
@@ -45,7 +49,7 @@ def with_text(docs: DataFrame, column: str):
         return F.col("text")
     if column == "n_chars":
         return F.length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")
-    return F.col("row").getField(column).alias(column)
+    return F.col("rest").getField(column).alias(column)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -32,6 +32,8 @@ SHARD_KEYS = 1 << 17
 #: Bytes a key takes in the arrays: fingerprint, count, first document, and about half a byte of hash function.
 KEY_BYTES = 17
 MAX_INDEX_BYTES = 128 << 20
+#: Documents whose lines a task holds at once.
+STEP_ROWS = 500
 #: Slots for each key on a level of the hash function.
 SPREAD = 2
 NO_ID = 2**63 - 1
@@ -55,9 +57,16 @@ def _doc_ids(column: pa.Array) -> np.ndarray:
     return column.cast(pa.int64()).fill_null(NO_ID).to_numpy(zero_copy_only=False)
 
 
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, a few at a time: split lines take several times the room of their text."""
+    for batch in batches:
+        for i in range(0, len(batch), STEP_ROWS):
+            yield batch.slice(i, STEP_ROWS)
+
+
 def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hash and fingerprint of each document's distinct keys."""
-    for batch in batches:
+    for batch in _steps(batches):
         keys, owners = [], []
         for doc_id, text in zip(_doc_ids(batch.column("doc_id")), batch.column("text"), strict=True):
             own = {line_key(line) for line in (text.as_py() or "").encode().split(b"\n")} - {None}
@@ -161,7 +170,7 @@ def _without_lines(docs: DataFrame, is_later: Callable[..., np.ndarray], names:
     text_at = names.index("text")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _steps(batches):
             ids = _doc_ids(batch.column("doc_id"))
             texts = [(t.as_py() or "").encode().split(b"\n") for t in batch.column("text")]
             places = [(i, k, key) for i, lines in enumerate(texts) for k, line in enumerate(lines) if (key := line_key(line)) is not None]

@@ -43,8 +43,8 @@ SIZE_STEP = 1.5
 PORTION_SHINGLES = 250_000
 #: Sets in a portion, about: a task compares all of them by a matrix of sets x sets.
 PORTION_SETS = 2_500
-#: Sets whose rows of that matrix are worked on at once.
-ROWS = 1024
+#: Rows (sets) and columns (shingles) that are counted at once.
+ROWS, COLUMNS = 512, 1024
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -158,24 +158,23 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], similarity: Fraction
     column, owners = (np.cumsum(several) - 1)[column[several[column]]], owners[several[column]]
     order = np.argsort(column, kind="stable")
     column, owners = column[order], owners[order]
-    both = np.zeros((len(sets), len(sets)), np.float32)
-    for start in range(0, int(several.sum()), 2048):
-        here = slice(*np.searchsorted(column, (start, start + 2048)))
-        held = np.zeros((len(sets), 2048), np.float32)
-        held[owners[here], column[here] - start] = 1
-        for i in range(0, len(sets), ROWS):
-            both[i : i + ROWS] += held[i : i + ROWS] @ held.T
-    alike = np.zeros(both.shape, bool)
+    alike = np.zeros((len(sets), -(-len(sets) // 8)), np.uint8)  # a bit for each pair; the counts exist for some rows at a time
     for i in range(0, len(sets), ROWS):
-        shared = both[i : i + ROWS].astype(np.int64)
-        alike[i : i + ROWS] = similarity.denominator * shared >= similarity.numerator * (sizes[i : i + ROWS, None] + sizes - shared)
+        shared = np.zeros((len(sets[i : i + ROWS]), len(sets)), np.float32)
+        for start in range(0, int(several.sum()), COLUMNS):
+            here = slice(*np.searchsorted(column, (start, start + COLUMNS)))
+            held = np.zeros((len(sets), COLUMNS), np.float32)
+            held[owners[here], column[here] - start] = 1
+            shared += held[i : i + ROWS] @ held.T
+        shared = shared.astype(np.int64)
+        alike[i : i + ROWS] = np.packbits(similarity.denominator * shared >= similarity.numerator * (sizes[i : i + ROWS, None] + sizes - shared), axis=1)
     links, left = [], np.ones(len(sets), bool)
     while left.any():
         reached = [int(np.argmax(left))]
         left[reached[0]] = False
         while reached:
             i = reached.pop()
-            new = np.flatnonzero(alike[i] & left)
+            new = np.flatnonzero(np.unpackbits(alike[i], count=len(sets)).astype(bool) & left)
             left[new] = False
             links += [(int(ids[i]), int(ids[j])) for j in new]
             reached += new.tolist()
