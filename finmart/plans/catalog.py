@@ -89,6 +89,7 @@ JOBS = {
     "load_pending_batches": lasting.load_pending_batches_job,
     "load_widened_ratios": lasting.load_widened_ratios_job,
     "publish_mart_archive": lasting.publish_mart_archive_job,
+    "stored_versions": lasting.stored_versions_job,
     "release_versions": lasting.release_versions_job,
     "prune_history": lasting.prune_history_job,
     "withhold_names": lasting.withhold_names_job,
