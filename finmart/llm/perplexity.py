@@ -6,10 +6,11 @@ every word has one table, and the room for new tables is the chance of a word th
 training never saw. A context is the last two bytes of the word before: endings tell
 language and grammar, and there are at most 65,536 of them whatever the corpus.
 
-Seats are sampled by Gibbs sweeps: of each word in each context, one customer gets up
-and sits down again. All contexts of a word are in one task, which also has the
-word's customers in the parent restaurant; only how full each context is comes from
-outside. Predictive probabilities are averaged over the later sweeps.
+Seats are sampled by Gibbs sweeps, in which every customer gets up and sits down again:
+one at a time of each word in each context, or in `GROUPS` groups where a word is more
+frequent than that. All contexts of a word are in one task, which also has the word's
+customers in the parent restaurant; only how full each context is comes from outside,
+as counted before the first sweep. Numbers of tables are averaged over the later sweeps.
 
 Words are 64-bit hashes, dealt to buckets. Texts send each bucket its words, with the
 contexts and documents they are in; words that fill a bucket are scored in several
@@ -38,6 +39,10 @@ from ..session import new_work_dir
 
 CONTEXTS = 1 << 16
 SWEEPS, BURN_IN = 12, 4
+#: Moves in a sweep for each pair of word and context, at most; of a pair with more customers, several move at once.
+GROUPS = 16
+#: Customers of a pair that sit down at once, from which on they are dealt to its tables together.
+BULK = 64
 #: Strength of both levels: pseudo-customers that always open a new table.
 STRENGTH = 1.0
 #: Bytes of text in one vectorised step, and for one bucket of words.
@@ -140,31 +145,83 @@ class Totals:
     parent_discount: float
 
 
-def seat(word: np.ndarray, context: np.ndarray, n: np.ndarray, totals: Totals, seed: int) -> np.ndarray:
-    """Average number of tables of each pair (in order of their words) over the later sweeps."""
-    rng = np.random.default_rng(seed)
-    _, of_word = np.unique(word, return_inverse=True)
-    d, opens = totals.discount, STRENGTH + totals.discount * totals.tables[context]
-    owner, size = np.arange(len(n)), n.astype(np.float64)  # of each table; at first all customers of a pair sit together
-    mean, movers = np.zeros(len(n)), np.flatnonzero(n > 1)  # a single customer always has a table alone
-    for sweep in range(SWEEPS):
-        up_to, first = np.cumsum(size), np.searchsorted(owner, movers)
-        leaves = np.searchsorted(up_to, up_to[first] - size[first] + np.floor(rng.random(len(movers)) * n[movers]), "right")
-        size[leaves] -= 1
-        owner, size = owner[size > 0], size[size > 0]
-        tables = np.bincount(owner, minlength=len(n))
-        parent = (np.bincount(of_word, tables)[of_word] - totals.parent_discount) / (STRENGTH + totals.tables.sum())
-        up_to, first = np.cumsum(size - d), np.searchsorted(owner, movers)
-        last = first + tables[movers] - 1
-        others = n[movers] - 1 - d * tables[movers]
-        place = rng.random(len(movers)) * (others + (opens * parent)[movers])
-        joins = place < others
-        table = np.clip(np.searchsorted(up_to, up_to[first] - size[first] + d + place, "right"), first, last)
-        size[table[joins]] += 1
-        owner, size = np.insert(owner, last[~joins] + 1, movers[~joins]), np.insert(size, last[~joins] + 1, 1)
+class Seats:
+    """The tables of some pairs of word and context, in descending order of customers `n`; `owner` and `size` have an entry for each table."""
+
+    def __init__(self, rng: np.random.Generator, word: np.ndarray, context: np.ndarray, n: np.ndarray, totals: Totals):
+        self.rng, self.n, self.totals = rng, n, totals
+        _, self.of_word = np.unique(word, return_inverse=True)
+        self.of_words = np.bincount(self.of_word)  # the words' customers in the parent restaurant
+        self.opens = (STRENGTH + totals.discount * totals.tables[context]) / (STRENGTH + totals.tables.sum())
+        self.tables = np.ones(len(n), np.int64)
+        several = int(np.searchsorted(-n, -1))  # a single customer always has a table alone
+        self.owner, self.size = np.arange(several), n[:several]  # at first all customers of a pair sit together
+
+    def sweep(self) -> None:
+        """Has each pair's customers get up and sit down again: one at a time, or one in `GROUPS` of a larger pair's."""
+        rest = []
+        large = int(np.searchsorted(-self.n, -GROUPS))  # so many pairs have more customers than groups
+        for turn in range(GROUPS):
+            active = int(np.searchsorted(-self.n, -max(1, turn)))
+            cut = int(np.searchsorted(self.owner, active))
+            rest.append((self.owner[cut:], self.size[cut:]))
+            self.owner, size = self.owner[:cut], self.size[:cut].copy()
+            if cut:
+                up_to, of_large = np.cumsum(size), int(np.searchsorted(self.owner, large))
+                end = np.cumsum(self.n[:active])[large:]
+                size[np.searchsorted(up_to, end - 1 - (self.rng.random(active - large) * self.n[large:active]).astype(np.int64), "right")] -= 1
+                size[:of_large] -= self.rng.binomial(size[:of_large], 1 / GROUPS)
+                self.owner, self.size = self.owner[size > 0], size[size > 0]
+                inside = np.bincount(self.owner, self.size, active).astype(np.int64)
+                self._sit(inside, self.n[:active] - inside)
+            else:
+                self.size = size
+        self._back(rest)
+
+    def _back(self, rest: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        self.owner, self.size = (np.concatenate([x, *[r[i] for r in reversed(rest)]]) for i, x in enumerate((self.owner, self.size)))
+
+    def _sit(self, inside: np.ndarray, coming: np.ndarray) -> None:
+        """Seats `coming` customers of each pair that has tables, beside those `inside`."""
+        d, rng, pairs = self.totals.discount, self.rng, len(inside)
+        tables = np.bincount(self.owner, minlength=pairs)
+        elsewhere = self.of_words[self.of_word[:pairs]] - self.tables[:pairs]
+        others, new = inside - d * tables, self.opens[:pairs] * (elsewhere + tables - self.totals.parent_discount)
+        chance = new / (new + others)
+        opened = (rng.random(pairs) < chance).astype(np.int64) * (coming > 0)
+        many = np.flatnonzero(coming > 1)
+        opened[many] = rng.binomial(coming[many], chance[many])
+        joining = coming - opened
+        # Of many that join, most are dealt to the tables by Poisson numbers, and the others one by one: together that is a multinomial draw.
+        most = int(np.searchsorted(-self.n[:pairs], -BULK * GROUPS))
+        of_most = int(np.searchsorted(self.owner, most))
+        owner = self.owner[:of_most]
+        bulk = np.maximum(0, joining[:most] - 6 * np.sqrt(joining[:most]))
+        dealt = rng.poisson((self.size[:of_most] - d) * (bulk / others[:most])[owner])
+        dealt *= (np.bincount(owner, dealt, most) <= joining[:most])[owner]
+        joining[:most] -= np.bincount(owner, dealt, most).astype(np.int64)
+        who, up_to, last = np.repeat(np.arange(pairs), joining), np.cumsum(self.size - d), np.cumsum(tables) - 1
+        table = np.searchsorted(up_to, up_to[last][who] - rng.random(len(who)) * others[who], "right")
+        self.size = self.size + np.bincount(np.clip(table, (last - tables + 1)[who], last[who]), minlength=len(self.size))
+        self.size[:of_most] += dealt
+        alone = np.repeat(np.arange(pairs), opened)
+        self.owner, self.size = np.insert(self.owner, last[alone] + 1, alone), np.insert(self.size, last[alone] + 1, 1)
+        tables += opened
+        changed = np.flatnonzero(tables != self.tables[:pairs])
+        np.add.at(self.of_words, self.of_word[changed], tables[changed] - self.tables[changed])
+        self.tables[changed] = tables[changed]
+
+
+def seat(word: np.ndarray, context: np.ndarray, n: np.ndarray, totals: Totals, seed: int, sweeps: int = SWEEPS) -> np.ndarray:
+    """Average number of tables of each pair over the sweeps after `BURN_IN`."""
+    order = np.argsort(-n, kind="stable")
+    seats = Seats(np.random.default_rng(seed), word[order], context[order], n[order], totals)
+    mean = np.zeros(len(n))
+    for sweep in range(sweeps):
+        seats.sweep()
         if sweep >= BURN_IN:
-            mean += np.bincount(owner, minlength=len(n))
-    return mean / (SWEEPS - BURN_IN)
+            mean[order] += seats.tables
+    return mean / (sweeps - BURN_IN)
 
 
 SUMMARY = "item int, customers double, tables double"

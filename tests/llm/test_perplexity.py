@@ -39,6 +39,37 @@ def test_parent_probabilities_add_up_and_every_pair_has_a_table(spark):
     assert ((tables >= 1) & (tables <= n)).all()
 
 
+@pytest.mark.parametrize("customers", [2, 5, 12, 16])
+def test_sweeps_reach_the_exact_number_of_tables(customers):
+    """Words in one context each, against the exact distribution of their tables."""
+    pairs, d, parent_d = 3000, 0.5, 0.4
+    fill = np.zeros(perplexity.CONTEXTS)
+    fill[7], fill[8] = 4000, 2000
+    totals = perplexity.Totals(0, pairs, fill, fill, {}, d, parent_d)
+    weight = (perplexity.STRENGTH + d * fill[7]) / (perplexity.STRENGTH + fill.sum())
+    chance = np.zeros(400)  # of each number of tables, as customers come in one by one
+    chance[1], t = 1, np.arange(400)
+    for m in range(1, customers):
+        chance = chance * (m - d * t) + np.append(0, (chance * weight * (t - parent_d))[:-1])
+        chance /= chance.sum()
+    words, context = np.arange(pairs, dtype=np.uint64), np.full(pairs, 7, np.uint16)
+    tables = perplexity.seat(words, context, np.full(pairs, customers), totals, 5, sweeps=120)
+    assert tables.mean() == pytest.approx((chance * t).sum(), rel=0.03)
+
+
+def test_all_customers_of_a_frequent_word_get_up():
+    """One word: 50,000 customers in one context, few in two others, and one in each of 2,000 more."""
+    tables = np.zeros(perplexity.CONTEXTS)
+    tables[0] = 1000
+    n = np.array([50_000, 40, 3, *[1] * 2000])
+    seats = perplexity.Seats(np.random.default_rng(2), np.zeros(len(n), np.uint64), np.arange(len(n)).astype(np.uint16), n, perplexity.Totals(0, 1, tables, tables, {}, 0.5, 0.4))
+    for _ in range(5):
+        seats.sweep()
+        assert np.bincount(seats.owner, seats.size).tolist() == n[:3].tolist()
+        assert seats.tables[:3].tolist() == np.bincount(seats.owner).tolist() and seats.of_words.tolist() == [seats.tables.sum()]
+    assert seats.tables[0] > 100  # single moves would have opened five at most
+
+
 def test_held_out_texts_are_predicted_better_than_by_word_counts(spark):
     rng = random.Random(4)
     follow = {w: rng.choices([f"{a}{b}" for a in "bcdfg" for b in ("ab", "el", "in", "or", "us")], k=3) for w in [f"{a}{b}" for a in "bcdfg" for b in ("ab", "el", "in", "or", "us")]}
